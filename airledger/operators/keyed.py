@@ -30,3 +30,22 @@ def greatest_seq_per_key(df: DataFrame, key: Sequence[str], seq: str = "seq") ->
 def greatest_name_unit_first() -> list[Column]:
     """Order that puts the greatest (name, unit) first, nulls lowest."""
     return [F.col("name").desc_nulls_last(), F.col("unit").desc_nulls_last()]
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` where null key parts match each other.
+
+    Catalyst still plans this as an equi-join (hash or sort-merge), keying
+    each null-safe equality on the value and its null flag.
+    """
+    renamed = right.select(
+        *[F.col(k).alias(f"_right_{k}") for k in keys],
+        *[c for c in right.columns if c not in keys],
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined
+    return joined.drop(*[f"_right_{k}" for k in keys])
