@@ -100,11 +100,14 @@ class KeyedTable:
                 return []
             if not self.exists(spark):
                 fs.mkdirs(spark, self.path)
-            stored = self.read(spark, days).withColumn("_new", F.lit(0))
-            fresh = batch.withColumn("_new", F.lit(1))
             order = self.order()
-            order = [F.col("_new").desc(), *order] if prefer_new else [*order, F.col("_new").desc()]
-            merged = latest_per_key(stored.unionByName(fresh), self.key, order).drop("_new")
+            if self.has_rows(spark):
+                stored = self.read(spark, days).withColumn("_new", F.lit(0))
+                fresh = batch.withColumn("_new", F.lit(1))
+                order = [F.col("_new").desc(), *order] if prefer_new else [*order, F.col("_new").desc()]
+                merged = latest_per_key(stored.unionByName(fresh), self.key, order).drop("_new")
+            else:
+                merged = latest_per_key(batch, self.key, order)
             self._write(merged, mode="overwrite", dynamic=True)
             return days
         finally:
@@ -137,8 +140,12 @@ class KeyedTable:
             df = df.withColumn(PARTITION, self.day_of())
         df = df.select(*self.read_schema().fieldNames())
         # Range partitioning keeps each output task on a contiguous run of days,
-        # so a write produces few, evenly sized files per day.
-        df = df.repartitionByRange(PARTITION, *self.cluster)
+        # so a write produces few, evenly sized files per day. The task count is
+        # fixed to the session's shuffle partitions: left to adaptive execution,
+        # a small batch spread over many days would be coalesced into a single
+        # task that writes every day's file one after another.
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(writers, PARTITION, *self.cluster)
         df = df.sortWithinPartitions(
             PARTITION, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
         )
