@@ -33,11 +33,13 @@ def daily_means(readings: DataFrame, tz: str = "UTC") -> DataFrame:
 
     Unweighted; no minimum count and no gap filling. Null group values form
     their own groups. The mean is taken in double and stored as float. Planned
-    as a partial aggregate before the shuffle and a final one after it.
+    as a partial aggregate before the shuffle and a final one after it. A
+    ``day`` column already present is taken as the UTC day of measure_date.
     """
+    if tz.upper() != "UTC" or "day" not in readings.columns:
+        readings = readings.withColumn("day", local_day(F.col("measure_date"), tz))
     return (
-        readings.withColumn("day", local_day(F.col("measure_date"), tz))
-        .groupBy(*DAILY_GROUP)
+        readings.groupBy(*DAILY_GROUP)
         .agg(F.avg(F.col("value").cast("double")).cast("float").alias("avg_value"))
         .select(*schemas.DAILY_COLUMNS)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.plans.aggregate import refresh_daily
+from airledger.plans.aggregate import aggregate_daily
 from airledger.plans.ingest import IngestTables, ingest_pages, seed_cursors
 from airledger.plans.report import DEFAULT_REPORT_DATE, publish_report
 from airledger.session import new_work_folder, read_table, use_utc
@@ -63,6 +63,6 @@ def full_refresh(
     daily = daily_table(f"{work}/daily_averages")
     daily.create(spark, read_table(spark, tables_dir, "stored_daily"))
     if tables.measurements.has_rows(spark):
-        refresh_daily(spark, tables.measurements.read(spark), daily)
+        aggregate_daily(spark, tables.measurements.read(spark), daily)
 
     return publish_report(spark, daily.read(spark), f"{work}/report", report_date)
