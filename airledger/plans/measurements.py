@@ -24,18 +24,6 @@ def latest_landed(landed: DataFrame, key=schemas.MEASUREMENT_KEY) -> DataFrame:
     return greatest_seq_per_key(storable(landed).select(*LANDED_COLUMNS), key)
 
 
-def latest_landed_by_day(landed: DataFrame, key=schemas.MEASUREMENT_KEY) -> DataFrame:
-    """The last write per key, hash-partitioned by (station_id, parameter, UTC day).
-
-    Those columns are a subset of both the reading key and the daily group, so
-    the last-write window and a following daily aggregation share a single
-    shuffle instead of one each. Adds the ``day`` column.
-    """
-    rows = storable(landed).select(*LANDED_COLUMNS).withColumn("day", F.to_date("measure_date"))
-    rows = rows.repartition("station_id", "parameter", "day")
-    return greatest_seq_per_key(rows, [*key, "day"])
-
-
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One landed row per measurement key: the one with the greatest seq."""
     use_utc(spark)
