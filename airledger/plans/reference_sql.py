@@ -96,8 +96,9 @@ WHERE station_id = '3117' AND measure_date >= TIMESTAMPTZ '2024-01-01 00:00:00+0
 """
 
 # New daily means upserted into the stored daily table.
-DAILY_UPSERT = f"""
-WITH fresh AS ({DAILY_AVERAGES}),
+def _daily_upsert(fresh: str) -> str:
+    return f"""
+WITH fresh AS ({fresh}),
 winners AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id, parameter, day
@@ -111,6 +112,9 @@ WHERE NOT EXISTS (
   WHERE w.station_id = s.station_id AND w.parameter IS NOT DISTINCT FROM s.parameter AND w.day = s.day)
 """
 
+
+DAILY_UPSERT = _daily_upsert(DAILY_AVERAGES)
+
 DAILY_AGGREGATION = DAILY_UPSERT
 
 # Runs in the latest tenth of the landed run-id span, as the job picks by default.
@@ -193,7 +197,7 @@ GROUP BY station_id
 """
 
 _LISTED = f"""
-SELECT station_id, arg_max(name, line_id) AS name FROM ({STATION_LIST_PARSE}) GROUP BY station_id
+SELECT station_id, first(name ORDER BY line_id DESC) AS name FROM ({STATION_LIST_PARSE}) GROUP BY station_id
 """
 
 FETCH_PLAN = f"""
@@ -291,8 +295,9 @@ FROM pages p LEFT JOIN recs r ON r.run_id = p.run_id AND r.station_id = p.statio
 """
 
 # Accepted records of counted pages of listed stations; the latest arrival per key wins.
-HOURLY_INGEST = f"""
-WITH listed AS ({_LISTED}),
+def _hourly_ingest(listed: str) -> str:
+    return f"""
+WITH listed AS ({listed}),
 counted AS (SELECT * FROM ({_COUNTED_PAGES}) WHERE station_id IN (SELECT station_id FROM listed)),
 recs AS (
   SELECT c.page_id, c.fetched_at, c.station_id, CAST(c.pos - 1 AS INTEGER) AS position,
@@ -314,6 +319,9 @@ SELECT l.station_id, s.name, l.num AS value, l.record.parameter.units AS unit,
 FROM latest l JOIN listed s ON s.station_id = l.station_id
 """
 
+
+HOURLY_INGEST = _hourly_ingest(_LISTED)
+
 INGEST_RESUME_AFTER_STOP = HOURLY_INGEST
 
 INCREMENTAL_EXTRACT = f"""
@@ -375,28 +383,48 @@ SELECT station_id, name, day, avg_value, unit, parameter, CAST({_GUIDELINE} AS D
 FROM stored_daily
 """
 
-STATION_DISPLAY_NAME = """
-SELECT station_id, arg_min(name, [CASE WHEN parameter IS NULL THEN 1 ELSE 0 END::VARCHAR,
-                                  coalesce(parameter, ''), strftime(day, '%Y-%m-%d')]) AS name
-FROM stored_daily GROUP BY station_id
+def _station_display_name(daily: str) -> str:
+    return f"""
+SELECT station_id, first(name ORDER BY parameter ASC NULLS LAST, day ASC) AS name
+FROM ({daily}) GROUP BY station_id
 """
 
-SERIES_UNIT = """
-SELECT station_id, parameter, arg_min(unit, day) AS unit FROM stored_daily GROUP BY station_id, parameter
-"""
 
-SINGLE_SERIES = """
-SELECT day, avg_value, name, unit FROM stored_daily
-WHERE station_id = '3117' AND parameter = 'pm10' ORDER BY day
+def _series_unit(daily: str) -> str:
+    return f"""
+SELECT station_id, parameter, first(unit ORDER BY day) AS unit FROM ({daily}) GROUP BY station_id, parameter
 """
 
-_SERIES_ATTRS = f"""
+
+def _series_attrs(daily: str) -> str:
+    return f"""
 SELECT u.station_id, u.parameter, n.name AS station_name, u.unit,
        CAST({_GUIDELINE.replace('parameter', 'u.parameter')} AS DOUBLE) AS guideline
-FROM ({SERIES_UNIT}) u JOIN ({STATION_DISPLAY_NAME}) n ON n.station_id = u.station_id
+FROM ({_series_unit(daily)}) u JOIN ({_station_display_name(daily)}) n ON n.station_id = u.station_id
 WHERE u.parameter IS NOT NULL
 """
 
+
+def _daily_report(daily: str) -> str:
+    return f"""
+SELECT d.station_id, d.parameter, d.day, d.avg_value, a.station_name, a.unit,
+       d.parameter || ' (' || coalesce(a.unit, 'null') || ')' AS label, a.guideline
+FROM ({daily}) d JOIN ({_series_attrs(daily)}) a
+  ON a.station_id = d.station_id AND a.parameter = d.parameter
+ORDER BY d.station_id, d.parameter, d.day
+"""
+
+
+_STORED = "SELECT * FROM stored_daily"
+STATION_DISPLAY_NAME = _station_display_name(_STORED)
+SERIES_UNIT = _series_unit(_STORED)
+_SERIES_ATTRS = _series_attrs(_STORED)
+
+SINGLE_SERIES = """
+SELECT day, avg_value, name, unit FROM stored_daily
+WHERE station_id = '3117' AND parameter = 'pm10' ORDER BY day
+"""
+
 SERIES_LABELS = f"""
 SELECT station_id, parameter,
        parameter || ' (' || coalesce(unit, 'null') || ')' AS series_label,
@@ -412,15 +440,23 @@ FROM ({_SERIES_ATTRS}) a JOIN stored_daily d ON d.station_id = a.station_id AND
 GROUP BY a.station_id, a.parameter, a.station_name, a.unit, a.guideline
 """
 
-DAILY_REPORT = f"""
-SELECT d.station_id, d.parameter, d.day, d.avg_value, a.station_name, a.unit,
-       d.parameter || ' (' || coalesce(a.unit, 'null') || ')' AS label, a.guideline
-FROM stored_daily d JOIN ({_SERIES_ATTRS}) a ON a.station_id = d.station_id AND a.parameter = d.parameter
-ORDER BY d.station_id, d.parameter, d.day
-"""
+DAILY_REPORT = _daily_report(_STORED)
 
 REPORT_EXPORT = f"""
 SELECT '2025-01-01' AS report_date, station_id, parameter, day, strftime(day, '%Y-%m-%d') AS day_text,
        avg_value, label, guideline
 FROM ({DAILY_REPORT})
 """
+
+# Discovery (one row per station id: its last catalogue row by page, then scan
+# time), ingest with that list, daily means upserted into the stored table, report.
+FULL_REFRESH_STATIONS = f"""
+SELECT CAST(id AS VARCHAR) AS station_id, first(name ORDER BY page DESC, scanned_at DESC) AS name
+FROM station_catalog
+WHERE country_id = 77 AND locality IN ({_TOWNS})
+GROUP BY id
+"""
+
+FULL_REFRESH = _daily_report(
+    _daily_upsert(_daily(_hourly_ingest(FULL_REFRESH_STATIONS), UTC_DAY))
+)
