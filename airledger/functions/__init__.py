@@ -10,6 +10,7 @@ from airledger.functions.parse import (
 )
 from airledger.functions.text import (
     cursor_text,
+    day_start,
     day_text,
     null_as_text,
     guideline_level,
@@ -17,6 +18,7 @@ from airledger.functions.text import (
 
 __all__ = [
     "cursor_text",
+    "day_start",
     "day_text",
     "guideline_level",
     "is_blank",

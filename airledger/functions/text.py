@@ -23,6 +23,11 @@ def day_text(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
+def day_start(day: Column) -> Column:
+    """The midnight (UTC) timestamp that starts a date, for time axes."""
+    return day.cast("timestamp")
+
+
 def null_as_text(col: Column) -> Column:
     """The text of a value for display, with a null printed as ``null``."""
     return F.coalesce(col.cast("string"), F.lit("null"))

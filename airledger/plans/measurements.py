@@ -57,11 +57,13 @@ def upsert_landed(
 
 
 def measurements_upsert(
-    spark: SparkSession, tables_dir: str, path: str | None = None
+    spark: SparkSession, tables_dir: str, path: str | None = None, buckets: int = 1
 ) -> DataFrame:
     """Upsert all landed rows into a keyed measurements table and read it back."""
     use_utc(spark)
-    table = measurements_table(path or f"{new_work_folder(spark, 'measurements')}/measurements")
+    table = measurements_table(
+        path or f"{new_work_folder(spark, 'measurements')}/measurements", buckets=buckets
+    )
     table.create(spark)
     upsert_landed(spark, read_table(spark, tables_dir, "landed_readings"), table)
     return table.read(spark).select(*schemas.MEASUREMENT_COLUMNS)

@@ -31,11 +31,17 @@ from airledger.operators.keyed import latest_per_key
 from airledger.sources import fs
 
 PARTITION = "day"
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with a primary key, partitioned by a day column."""
+    """A Parquet table with a primary key, partitioned by day (and optionally bucket).
+
+    With ``buckets`` > 1 each day is split further by a hash of ``bucket_by``
+    (a key column), so a batch that touches few stations of a day rewrites only
+    their buckets of that day instead of the whole day.
+    """
 
     path: str
     schema: T.StructType
@@ -48,25 +54,41 @@ class KeyedTable:
     cluster: tuple[str, ...] = field(default=())
     # ... then these, descending (newest first).
     cluster_desc: tuple[str, ...] = field(default=())
+    buckets: int = 1
+    bucket_by: str = "station_id"
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [PARTITION, BUCKET] if self.buckets > 1 else [PARTITION]
+
     def read_schema(self) -> T.StructType:
-        if PARTITION in self.columns:
-            return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(PARTITION, T.DateType())])
+        fields = list(self.schema.fields)
+        if PARTITION not in self.columns:
+            fields.append(T.StructField(PARTITION, T.DateType()))
+        if self.buckets > 1:
+            fields.append(T.StructField(BUCKET, T.IntegerType()))
+        return T.StructType(fields)
 
     def exists(self, spark: SparkSession) -> bool:
         return fs.exists(spark, self.path)
 
-    def read(self, spark: SparkSession, days: Sequence | None = None) -> DataFrame:
-        """The stored rows; with ``days``, only those partitions are scanned."""
+    def read(self, spark: SparkSession, parts: Sequence | None = None) -> DataFrame:
+        """The stored rows; with ``parts``, only those partitions are scanned.
+
+        ``parts`` holds days (every bucket of them), or (day, bucket) pairs.
+        """
         df = spark.read.schema(self.read_schema()).parquet(self.path)
-        if days is not None:
-            df = df.filter(F.col(PARTITION).isin(list(days)))
-        return df
+        if parts is None:
+            return df
+        parts = list(parts)
+        if self.buckets == 1 or not all(isinstance(p, tuple) for p in parts):
+            return df.filter(F.col(PARTITION).isin([p[0] if isinstance(p, tuple) else p for p in parts]))
+        names = [f"{d.isoformat()}/{b}" for d, b in parts]
+        return df.filter(_partition_name().isin(names))
 
     def has_rows(self, spark: SparkSession) -> bool:
         return fs.has_data_files(spark, self.path)
@@ -85,31 +107,44 @@ class KeyedTable:
         rows = rows.select(*self.columns)
         self._write(latest_per_key(rows, self.key, self.order()), mode="errorifexists", dynamic=False)
 
+    def _with_partition(self, df: DataFrame) -> DataFrame:
+        if PARTITION not in df.columns:
+            df = df.withColumn(PARTITION, self.day_of())
+        if self.buckets > 1 and BUCKET not in df.columns:
+            df = df.withColumn(
+                BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+            )
+        return df
+
+    def _touched(self, df: DataFrame) -> list[tuple]:
+        # One row per touched partition: bounded by days x buckets, never by rows.
+        return [tuple(r) for r in df.select(*self.partition_columns).distinct().collect()]
+
     def upsert(self, spark: SparkSession, batch: DataFrame, prefer_new: bool = False) -> list:
-        """Merge ``batch`` into the table and return the touched partition days.
+        """Merge ``batch`` into the table and return the touched partitions.
 
         Without ``prefer_new`` the winner of a key is chosen by ``order`` over
         stored and new rows together. With it, any new row replaces the stored
         row of its key, and ``order`` only chooses among new rows.
         """
-        batch = batch.select(*self.columns).withColumn(PARTITION, self.day_of())
+        batch = self._with_partition(batch.select(*self.columns))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            days = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-            if not days:
+            parts = self._touched(batch)
+            if not parts:
                 return []
             if not self.exists(spark):
                 fs.mkdirs(spark, self.path)
             order = self.order()
             if self.has_rows(spark):
-                stored = self.read(spark, days).withColumn("_new", F.lit(0))
+                stored = self.read(spark, parts).withColumn("_new", F.lit(0))
                 fresh = batch.withColumn("_new", F.lit(1))
                 order = [F.col("_new").desc(), *order] if prefer_new else [*order, F.col("_new").desc()]
                 merged = latest_per_key(stored.unionByName(fresh), self.key, order).drop("_new")
             else:
                 merged = latest_per_key(batch, self.key, order)
             self._write(merged, mode="overwrite", dynamic=True)
-            return days
+            return parts
         finally:
             batch.unpersist()
 
@@ -119,52 +154,58 @@ class KeyedTable:
         ``condition`` must hold for every new row. Only partitions holding a
         deleted or a new row are rewritten.
         """
-        rows = rows.select(*self.columns).withColumn(PARTITION, self.day_of())
+        rows = self._with_partition(rows.select(*self.columns))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not self.exists(spark):
                 fs.mkdirs(spark, self.path)
-            old_days = self.read(spark).filter(condition).select(PARTITION)
-            days = [r[0] for r in old_days.union(rows.select(PARTITION)).distinct().collect()]
-            if not days:
+            cols = self.partition_columns
+            old = self.read(spark).filter(condition).select(*cols)
+            parts = [tuple(r) for r in old.union(rows.select(*cols)).distinct().collect()]
+            if not parts:
                 return []
-            kept = self.read(spark, days).filter(~F.coalesce(condition, F.lit(False)))
+            kept = self.read(spark, parts).filter(~F.coalesce(condition, F.lit(False)))
             winners = latest_per_key(rows, self.key, self.order())
             self._write(kept.unionByName(winners), mode="overwrite", dynamic=True)
-            return days
+            return parts
         finally:
             rows.unpersist()
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
-        if PARTITION not in df.columns:
-            df = df.withColumn(PARTITION, self.day_of())
-        df = df.select(*self.read_schema().fieldNames())
+        df = self._with_partition(df).select(*self.read_schema().fieldNames())
         # Range partitioning keeps each output task on a contiguous run of days,
         # so a write produces few, evenly sized files per day. The task count is
         # fixed to the session's shuffle partitions: left to adaptive execution,
         # a small batch spread over many days would be coalesced into a single
         # task that writes every day's file one after another.
         writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(writers, PARTITION, *self.cluster)
+        df = df.repartitionByRange(writers, *self.partition_columns, *self.cluster)
         df = df.sortWithinPartitions(
-            PARTITION, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
+            *self.partition_columns, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
         )
-        writer = df.write.mode(mode).partitionBy(PARTITION)
+        writer = df.write.mode(mode).partitionBy(*self.partition_columns)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
 
+def _partition_name() -> Column:
+    return F.concat_ws("/", F.col(PARTITION).cast("string"), F.col(BUCKET).cast("string"))
+
+
 def measurements_table(
     path: str,
     key: Sequence[str] = schemas.MEASUREMENT_KEY,
     order: Sequence[str] = ("seq",),
     order_types: Sequence[T.DataType] | None = None,
+    buckets: int = 1,
 ) -> KeyedTable:
     """The keyed readings table; ``order`` names the stored arrival-order columns.
 
     The latest arrival wins. Rows are partitioned by their UTC measuring day
-    and clustered by station, newest first.
+    (and, with ``buckets`` > 1, by a hash bucket of the station) and clustered
+    by station, newest first. Choose buckets so that one day's bucket is about
+    a gigabyte: late readings of one station then rewrite only its bucket.
     """
     order_types = order_types or [T.LongType()] * len(order)
     fields = list(schemas.MEASUREMENTS.fields) + [
@@ -178,6 +219,7 @@ def measurements_table(
         day_of=lambda: F.to_date(F.col("measure_date")),
         cluster=("station_id",),
         cluster_desc=("measure_date",),
+        buckets=buckets,
     )
 
 

@@ -175,3 +175,22 @@ def test_jobs_plan_no_python_udf(spark):
 def test_station_filter_is_pushed_below_the_last_write_window(spark):
     plan = plan_text(measurements.station_history(spark, data_dir(SMALL), "3117", 5))
     assert "EqualTo(station_id,3117)" in plan
+
+
+def test_bucketed_table_equals_unbucketed_and_rewrites_only_touched_buckets(spark, work):
+    rows = landed(spark)
+    plain = measurements_table(f"{work}/plain")
+    plain.create(spark)
+    bucketed = measurements_table(f"{work}/bucketed", buckets=4)
+    bucketed.create(spark)
+    cut = rows.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq)")).first()[0]
+    for table in (plain, bucketed):
+        measurements.upsert_landed(spark, rows.filter(F.col("seq") <= cut), table)
+    late = rows.filter((F.col("seq") > cut) & (F.col("station_id") == "3117"))
+    for table in (plain, bucketed):
+        measurements.upsert_landed(spark, late, table)
+    parts = bucketed.upsert(spark, measurements.storable(late).select(*bucketed.columns))
+    assert len({b for _, b in parts}) == 1
+    assert_same_rows(stored(spark, bucketed), stored(spark, plain))
+    plan = plan_text(bucketed.read(spark, parts[:3]))
+    assert "PartitionFilters" in plan and "bucket" in plan
