@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference SQL results."""
+"""Row comparison between Spark results and SQL statements results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-computed cases: range bounds, day boundaries, keys, payloads, lists, cursors."""
+"""Hand-computed cases: range bounds, day boundaries, keys, payloads, lists, cursors.
+
+Every station, name, reading, payload and file body below is made up for these
+tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

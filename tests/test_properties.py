@@ -136,10 +136,10 @@ def test_backfill_touches_only_one_station(spark, work):
     start = dt.datetime(2024, 1, 1, tzinfo=UTC)
     ingest.station_backfill(spark, data_dir(SMALL), "3117", start, work=f"{work}/b")
     after = measurements_table(f"{work}/b/measurements").read(spark)
-    reference = measurements.latest_landed(landed(spark)).drop("seq")
+    expected = measurements.latest_landed(landed(spark)).drop("seq")
     keep = ~((F.col("station_id") == "3117") & (F.col("measure_date") >= F.lit(start)))
     assert_same_rows(
-        after.filter(keep).select(*schemas.MEASUREMENT_COLUMNS).collect(), reference.filter(keep).collect()
+        after.filter(keep).select(*schemas.MEASUREMENT_COLUMNS).collect(), expected.filter(keep).collect()
     )
     cursors = {r.station_id: r.cursor for r in cur.read_cursors(spark, f"{work}/b/cursors").collect()}
     newest = after.filter(F.col("station_id") == "3117").agg(F.max("measure_date")).first()[0]
