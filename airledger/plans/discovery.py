@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.session import new_work_folder, read_table, use_utc
 from airledger.sources import catalog as cat
+from airledger.sources import snapshots
 from airledger.sources import station_list as sl
 
 
@@ -76,16 +78,28 @@ def station_list_write(
 ) -> DataFrame:
     """Write the primary list's stations as a list file and read it back.
 
-    Returns the stations that survive the round trip: those whose name has
-    no ``;``. Names with ``;`` come back as rejected lines; see
-    ``station_list_round_trip_losses``.
+    Returns the stations that survive the round trip. A name containing ``;``
+    cannot: such stations are reported in a ``losses`` table next to the list
+    (see ``station_list_round_trip_losses`` for the lines as read back).
     """
-    list_path = list_path or new_work_folder(spark, 'station-list')
+    list_path = list_path or new_work_folder(spark, "station-list")
     parsed = sl.parse_station_lines(read_table(spark, tables_dir, "station_list_lines"), "primary")
     sl.write_station_list(spark, parsed, list_path)
+    report_unwritable(spark, parsed, f"{list_path}/losses")
     return sl.parse_station_lines(sl.read_station_list(spark, list_path)).select("station_id", "name")
 
 
+def report_unwritable(spark: SparkSession, stations: DataFrame, folder: str) -> None:
+    """Record, as a new snapshot, the stations whose name cannot survive a list file."""
+    (
+        stations.filter(F.col("name").contains(";"))
+        .select("station_id", "name")
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .parquet(snapshots.next_path(spark, folder))
+    )
+
+
 def station_list_round_trip_losses(spark: SparkSession, list_path: str) -> DataFrame:
     """Lines of a written list that do not read back as one station."""
     return sl.reject_station_lines(sl.read_station_list(spark, list_path))

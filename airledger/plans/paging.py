@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.operators.cursors import newest_per_station
 from airledger.operators.readings import accepted_readings, classify_records, rejected_records
-from airledger.session import read_table, use_utc
+from airledger.session import new_work_folder, read_table, use_utc
+from airledger.sources.tables import quarantine_table
 from airledger.sources import pages as pg
 
 
@@ -48,16 +49,17 @@ def readings_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def readings_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot become measurements, as JSON text with a reason."""
-    classified = classify_records(pg.page_records(_pages(spark, tables_dir)))
-    return rejected_records(classified).select(
-        "page_id",
-        F.col("position").cast("int").alias("position"),
-        "station_id",
-        "raw",
-        "reason",
-    )
+def readings_rejected(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Quarantine records that cannot become measurements; return the quarantine table.
+
+    Rejected records are upserted into a quarantine table keyed by page and
+    position, as JSON text with a reason, so re-running adds nothing twice.
+    """
+    pages = _pages(spark, tables_dir)
+    quarantine = quarantine_table(path or f"{new_work_folder(spark, 'quarantine')}/quarantine")
+    quarantine.create(spark)
+    quarantine.upsert(spark, rejected_records(classify_records(pg.page_records(pages))))
+    return quarantine.read(spark).select("page_id", "position", "station_id", "raw", "reason")
 
 
 def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
