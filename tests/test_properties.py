@@ -194,3 +194,42 @@ def test_bucketed_table_equals_unbucketed_and_rewrites_only_touched_buckets(spar
     assert_same_rows(stored(spark, bucketed), stored(spark, plain))
     plan = plan_text(bucketed.read(spark, parts[:3]))
     assert "PartitionFilters" in plan and "bucket" in plan
+
+
+def test_report_replaces_only_its_own_date(spark, work):
+    from airledger.plans import report as report_jobs
+
+    daily = read_table(spark, data_dir(SMALL), "stored_daily")
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    report_jobs.publish_report(spark, daily, f"{work}/r", first)
+    report_jobs.publish_report(spark, daily.limit(3), f"{work}/r", second)
+    report_jobs.publish_report(spark, daily.limit(5), f"{work}/r", first)
+    assert report_jobs.read_report(spark, f"{work}/r", first).count() == 5
+    assert report_jobs.read_report(spark, f"{work}/r", second).count() == 3
+
+
+def test_touched_day_refresh_reads_only_touched_days(spark, work, monkeypatch):
+    from airledger.sources.tables import KeyedTable
+
+    rows = landed(spark)
+    lo, hi = rows.agg(F.min("run_id"), F.max("run_id")).first()
+    runs = (hi - (hi - lo) // 20, hi)
+    daily = daily_table(f"{work}/daily")
+    daily.create(spark, read_table(spark, data_dir(SMALL), "stored_daily"))
+    reads = []
+    original = KeyedTable.read
+
+    def recording_read(self, spark_, parts=None):
+        reads.append(parts)
+        return original(self, spark_, parts)
+
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    aggregate.refresh_touched_days(spark, rows, runs, daily)
+    monkeypatch.undo()
+    touched = {
+        r.day
+        for r in rows.filter(F.col("run_id").between(*runs)).select(F.to_date("measure_date").alias("day")).distinct().collect()
+    }
+    scanned = [p for p in reads if p is not None]
+    assert scanned and all({(x[0] if isinstance(x, tuple) else x) for x in p} <= touched for p in scanned)
+    assert None not in reads
