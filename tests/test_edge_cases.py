@@ -317,3 +317,15 @@ def test_empty_inputs_give_empty_results_with_schema(spark):
     assert rep.summarize(daily).first().asDict() == {"rows": 0, "stations": 0, "parameters": 0}
     landed = spark.createDataFrame([], LANDED)
     assert daily_means(in_range(greatest_seq_per_key(landed, schemas.MEASUREMENT_KEY))).columns == schemas.DAILY_COLUMNS
+
+
+def test_uncommitted_snapshot_is_skipped_and_not_reused(spark, work):
+    from airledger.sources import fs, snapshots
+
+    cur.write_cursors(spark, spark.createDataFrame([("7", hour(1))], schemas.CURSORS), work)
+    # A folder as a crashed write leaves it: no commit marker.
+    fs.mkdirs(spark, snapshots.path_of(work, 2))
+    assert cur.read_cursors(spark, work).first().cursor == dt.datetime(2024, 1, 1, 1)
+    cur.write_cursors(spark, spark.createDataFrame([("7", hour(2))], schemas.CURSORS), work)
+    assert cur.read_cursors(spark, work).first().cursor == dt.datetime(2024, 1, 1, 2)
+    assert snapshots.committed(spark, work) == [1, 3]
