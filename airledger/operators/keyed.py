@@ -27,11 +27,6 @@ def greatest_seq_per_key(df: DataFrame, key: Sequence[str], seq: str = "seq") ->
     return latest_per_key(df, key, [F.col(seq).desc()])
 
 
-def greatest_name_unit_first() -> list[Column]:
-    """Order that puts the greatest (name, unit) first, nulls lowest."""
-    return [F.col("name").desc_nulls_last(), F.col("unit").desc_nulls_last()]
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -223,6 +223,11 @@ def measurements_table(
     )
 
 
+def greatest_name_and_unit_first() -> list[Column]:
+    """Order that puts the greatest (name, unit) first, nulls lowest."""
+    return [F.col("name").desc_nulls_last(), F.col("unit").desc_nulls_last()]
+
+
 def daily_table(path: str) -> KeyedTable:
     """The daily-means table, keyed by station, pollutant and day.
 
@@ -233,7 +238,7 @@ def daily_table(path: str) -> KeyedTable:
         path=path,
         schema=schemas.DAILY,
         key=schemas.DAILY_KEY,
-        order=lambda: [F.col("name").desc_nulls_last(), F.col("unit").desc_nulls_last()],
+        order=greatest_name_and_unit_first,
         day_of=lambda: F.col("day"),
         cluster=("station_id", "parameter"),
     )

@@ -329,3 +329,13 @@ def test_uncommitted_snapshot_is_skipped_and_not_reused(spark, work):
     cur.write_cursors(spark, spark.createDataFrame([("7", hour(2))], schemas.CURSORS), work)
     assert cur.read_cursors(spark, work).first().cursor == dt.datetime(2024, 1, 1, 2)
     assert snapshots.committed(spark, work) == [1, 3]
+
+
+def test_day_text_and_day_start(spark):
+    from airledger.functions import day_start, day_text
+
+    row = spark.createDataFrame([(dt.date(2024, 3, 31),)], "day date").select(
+        day_text(F.col("day")).alias("text"), day_start(F.col("day")).alias("start")
+    ).first()
+    assert row.text == "2024-03-31"
+    assert row.start == dt.datetime(2024, 3, 31, 0, 0)
