@@ -61,7 +61,8 @@ def full_refresh(
     ingest_pages(spark, read_table(spark, tables_dir, "reading_pages"), stations, tables)
 
     daily = daily_table(f"{work}/daily_averages")
-    daily.create(spark, read_table(spark, tables_dir, "stored_daily"))
+    if not daily.exists(spark):
+        daily.create(spark, read_table(spark, tables_dir, "stored_daily"))
     if tables.measurements.has_rows(spark):
         aggregate_daily(spark, tables.measurements.read(spark), daily)
 
