@@ -178,7 +178,7 @@ class KeyedTable:
         # fixed to the session's shuffle partitions: left to adaptive execution,
         # a small batch spread over many days would be coalesced into a single
         # task that writes every day's file one after another.
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writers = _writer_count(df.sparkSession)
         df = df.repartitionByRange(writers, *self.partition_columns, *self.cluster)
         df = df.sortWithinPartitions(
             *self.partition_columns, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
@@ -189,6 +189,11 @@ class KeyedTable:
         writer.parquet(self.path)
 
 
+def _writer_count(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def _partition_name() -> Column:
     return F.concat_ws("/", F.col(PARTITION).cast("string"), F.col(BUCKET).cast("string"))
 
