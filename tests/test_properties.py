@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from airledger import schemas
 from airledger.plans import aggregate, ingest, measurements
-from airledger.plans.ingest import IngestTables, catch_up, ingest_pages
+from airledger.plans.ingest import IngestTables, catch_up
 from airledger.session import read_table
 from airledger.sources import cursors as cur
 from airledger.sources.tables import daily_table, measurements_table
