@@ -160,3 +160,84 @@ def land_pages(pages: DataFrame, landing: str) -> None:
     files up as one micro-batch holding whole fetches.
     """
     pages.write.mode("append").parquet(landing)
+
+
+SCANNED_CATALOG = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("locality", T.StringType()),
+        T.StructField("country_id", T.IntegerType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("scanned_at", T.TimestampType()),
+    ]
+)
+
+
+class _Countries(InputPartition):
+    def __init__(self, country_id: int):
+        self.country_id = country_id
+
+
+class _CatalogReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.countries = json.loads(options["countries"])
+        self.fetcher = options["fetcher"]
+        self.pause = float(options.get("pause_seconds", "0"))
+
+    def partitions(self):
+        return [_Countries(c) for c in self.countries]
+
+    def read(self, partition: _Countries) -> Iterator[tuple]:
+        module, _, name = self.fetcher.partition(":")
+        fetch = getattr(importlib.import_module(module), name)
+        page = 1
+        while True:
+            scanned_at = dt.datetime.now(dt.timezone.utc)
+            try:
+                records = fetch(partition.country_id, page)
+            except ConnectionError:
+                # The pages read so far are kept; the scan of this country ends.
+                return
+            if not records:
+                return
+            for r in records:
+                yield (r.get("id"), r.get("name"), r.get("locality"), partition.country_id, page, scanned_at)
+            page += 1
+            if self.pause:
+                time.sleep(self.pause)
+
+
+class CatalogPages(DataSource):
+    """``spark.read.format("catalog_pages")``: catalogue records, page by page, per country."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "catalog_pages"
+
+    def schema(self) -> T.StructType:
+        return SCANNED_CATALOG
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _CatalogReader(self.options)
+
+
+def scan_catalog(
+    spark: SparkSession, countries: list[int], fetcher: str, pause_seconds: float = 0.0
+) -> DataFrame:
+    """Scan the station catalogue of each country, one task per country.
+
+    ``fetcher`` (``"package.module:function"``) is called as
+    ``fetch(country_id, page)`` and returns a list of ``{"id", "name",
+    "locality"}`` records; an empty page ends the scan, and a
+    ``ConnectionError`` ends it keeping the pages already read. The result has
+    the layout of the ``station_catalog`` table.
+    """
+    spark.dataSource.register(CatalogPages)
+    return (
+        spark.read.format(CatalogPages.name())
+        .option("countries", json.dumps([int(c) for c in countries]))
+        .option("fetcher", fetcher)
+        .option("pause_seconds", str(pause_seconds))
+        .load()
+    )

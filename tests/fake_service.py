@@ -27,3 +27,16 @@ def fetch(station_id: str, start: dt.datetime, page: int, limit: int) -> list[di
         }
         for i, t in enumerate(chunk)
     ]
+
+
+# Made-up catalogue: country 77 has three pages of two stations, then an empty
+# page; country 5 fails on its second page.
+def catalog(country_id: int, page: int) -> list[dict]:
+    if country_id == 5 and page == 2:
+        raise ConnectionError("connection reset")
+    if page > 3:
+        return []
+    return [
+        {"id": country_id * 1000 + page * 10 + i, "name": f"Town {page}, ul. {i}", "locality": f"Town {page}"}
+        for i in range(2)
+    ]
