@@ -24,6 +24,7 @@ def stream_ingest(
     max_pages: int = schemas.MAX_PAGES,
     default_start: dt.datetime = schemas.DEFAULT_START,
     until_caught_up: bool = True,
+    every: str = "1 hour",
 ):
     """Ingest each micro-batch of pages like an hourly run.
 
@@ -35,7 +36,7 @@ def stream_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_pages(spark, batch, stations, tables, max_pages, default_start)
 
-    return run_batches(pages, handle, checkpoint, until_caught_up)
+    return run_batches(pages, handle, checkpoint, until_caught_up, every)
 
 
 def track_cursors(
@@ -44,6 +45,7 @@ def track_cursors(
     cursors_folder: str,
     checkpoint: str,
     until_caught_up: bool = True,
+    every: str = "1 hour",
 ):
     """Keep a per-station high-water mark while pages stream in.
 
@@ -58,4 +60,4 @@ def track_cursors(
         old = cur.read_cursors(spark, cursors_folder)
         cur.write_cursors(spark, advance_cursors(old, newest_per_station(accepted)), cursors_folder)
 
-    return run_batches(pages, handle, checkpoint, until_caught_up)
+    return run_batches(pages, handle, checkpoint, until_caught_up, every)

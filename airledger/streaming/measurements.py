@@ -15,6 +15,7 @@ def stream_upsert(
     table: KeyedTable,
     checkpoint: str,
     until_caught_up: bool = True,
+    every: str = "1 hour",
 ):
     """Upsert each micro-batch of landed rows; the greatest seq wins per key.
 
@@ -26,4 +27,4 @@ def stream_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_landed(spark, batch, table)
 
-    return run_batches(landed, handle, checkpoint, until_caught_up, name=None)
+    return run_batches(landed, handle, checkpoint, until_caught_up, every)
