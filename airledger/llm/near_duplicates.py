@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from airledger.llm.components import connected_components
 from airledger.llm.scan import Texts, mix, owners, span_hash, text_slices, window_hash
 from airledger.llm.tables import stored
-from airledger.session import read_table
+from airledger.session import maybe_broadcast, read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -223,3 +223,14 @@ def _links_between_groups(
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every row of ``documents``."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents (doc_id, text, any other columns) with one document left of each group.
+
+    That is the one with the smallest id; rows without an id all stay.
+    """
+    dropped = near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
+    return docs.join(maybe_broadcast(stored(dropped, "dropped-copies")), "doc_id", "left_anti").select(
+        *[F.col(f"`{c}`") for c in docs.columns]
+    )
