@@ -87,29 +87,35 @@ def window_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return owner, begin - texts.offsets[owner], count, least[begin], weight
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct window hashes of each document, with the weight of their runs."""
     for batch, texts in text_slices(batches):
-        owner, start, count, key, weight = window_runs(texts)
+        owner, _, _, key, weight = window_runs(texts)
+        order = np.lexsort((key, owner))
+        owner, key, weight = owner[order], key[order], weight[order]
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        total = np.add.reduceat(weight, first) if len(first) else weight
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id").cast(pa.int64()).take(pa.array(owner)),
-                batch.column("version").take(pa.array(owner)),
-                pa.array(start),
-                pa.array(count.astype(np.int32)),
-                pa.array(key.view(np.int64)),
-                pa.array(weight.astype(np.int32)),
+                batch.column("doc_id").cast(pa.int64()).take(pa.array(owner[first])),
+                batch.column("version").take(pa.array(owner[first])),
+                pa.array(key[first].view(np.int64)),
+                pa.array(total.astype(np.int32)),
             ],
-            names=["doc_id", "version", "start", "count", "key", "weight"],
+            names=["doc_id", "version", "key", "weight"],
         )
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the listed runs out of each text."""
+    """Cut the runs of the listed hashes out of each text."""
     for batch, texts in text_slices(batches):
-        runs = batch.column("runs")
-        owner = np.repeat(np.arange(len(texts)), runs.value_lengths().to_numpy())
-        fields = runs.flatten()
-        start, count = fields.field("start").to_numpy(), fields.field("count").to_numpy()
+        owner, start, count, key, _ = window_runs(texts)
+        lists = batch.column("keys")
+        listed = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+        wanted = np.isin(_pair(owner, key), _pair(listed, lists.flatten().to_numpy().view(np.uint64)))
+        owner, start, count, key = owner[wanted], start[wanted], count[wanted], key[wanted]
         data = texts.data.tobytes()
         begin = texts.offsets[owner] + start
         end = begin + count + MATCH_BYTES - 1
@@ -121,7 +127,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("doc_id").cast(pa.int64()).take(pa.array(owner)),
                 batch.column("version").take(pa.array(owner)),
                 pa.array(start),
-                fields.field("key"),
+                pa.array(key.view(np.int64)),
                 pa.array(hashes.view(np.int64)),
                 pa.array(cut, pa.binary()),
             ],
@@ -129,6 +135,10 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _pair(owner: np.ndarray, key: np.ndarray) -> np.ndarray:
+    return mix(key + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def _ranks(*keys: np.ndarray) -> np.ndarray:
     """Dense ranks of the tuples formed by equally long arrays of ranks or codes."""
     rank = keys[0]
@@ -239,23 +249,17 @@ def repeated_ranges(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     ``docs`` has doc_id, text and version (a hash of the text). A range lists
     window starts from ``from`` up to, not including, ``to``.
     """
-    runs = stored(
-        docs.mapInArrow(_runs, "doc_id long, version long, start long, count int, key long, weight int"),
-        "window-runs",
-    )
-    often = runs.groupBy("key").agg(F.sum("weight").alias("n")).filter("n > 1").select("key")
-    listed = runs.join(often, "key", "left_semi").groupBy("doc_id", "version")
-    listed = listed.agg(F.collect_list(F.struct("start", "count", "key")).alias("runs"))
-    listed = listed.withColumnRenamed("doc_id", "of").withColumnRenamed("version", "of_version")
-    texts = docs.join(listed, _same_text(docs)).select(
-        docs["doc_id"], docs["version"], docs["text"], "runs"
+    docs = docs.filter(F.octet_length("text") >= MATCH_BYTES)
+    hashes = stored(docs.mapInArrow(_hashes, "doc_id long, version int, key long, weight int"), "hashes")
+    often = hashes.groupBy("key").agg(F.sum("weight").alias("n")).filter("n > 1").select("key")
+    listed = hashes.select("doc_id", "version", "key").join(often, "key", "left_semi")
+    listed = listed.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).agg(
+        F.collect_list("key").alias("keys")
     )
-    slices = stored(
-        texts.mapInArrow(
-            _slices,
-            "doc_id long, version long, start long, key long, slice_hash long, slice binary",
-        ),
-        "slices",
+    texts = docs.join(listed, _same_text(docs)).select("doc_id", "version", "text", "keys")
+    # Both uses below read the one shuffle of the texts.
+    slices = texts.mapInArrow(
+        _slices, "doc_id long, version int, start long, key long, slice_hash long, slice binary"
     )
     place = F.struct("doc_id", "start", "version")
     distinct = slices.groupBy("key", "slice_hash").agg(
@@ -318,7 +322,7 @@ def without_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    named = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    named = docs.select("doc_id", "text", F.hash("text").alias("version"))
     ranges = stored(repeated_ranges(named, keep_first), "repeated-ranges")
     listed = ranges.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).agg(
         F.collect_set(F.struct("from", "to")).alias("ranges")
