@@ -6,10 +6,11 @@ of each minimum are packed into a 256-bit signature. Documents that share a
 band key are candidates; counting equal bits of their signatures, corrected
 for chance collisions, estimates the similarity; the full sets confirm a link.
 
-A band key may be shared by a large group. Each member is first compared with
-one leader only; keys whose members have all come together need nothing more.
-For the others, only members outside the leader's group are compared with the
-rest, so no large group is ever paired up.
+A band key may be shared by a large group. Its members are first compared with
+one leader only, in a few rounds with other leaders each time, which brings
+similar documents together without pairing them all up. Keys whose members
+are all in one group then need nothing more. For the others, only members
+outside the leader's group are compared with the rest.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 PERMUTATIONS = BANDS * ROWS
 KEPT_BITS = 2
-# Five standard deviations below the similarity sought, so that sampling error loses no link.
-MIN_ESTIMATE = 0.52
+# More than four standard deviations below the similarity sought, so sampling error loses no link.
+MIN_ESTIMATE = 0.56
+# Rounds of comparing each document with leaders before the rest is compared in full.
+LEADER_ROUNDS = 2
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 1 << 63, size=PERMUTATIONS, dtype=np.uint64
@@ -132,16 +135,18 @@ def _may_match(left: str, right: str) -> Column:
     return (100 * small >= MIN_PERCENT * large) & (estimated_similarity(left, right) >= MIN_ESTIMATE)
 
 
+def _similar(a: Column, b: Column) -> Column:
+    """100 * shared >= 75 * (all - shared), written with one intersection."""
+    shared = F.size(F.array_intersect(a, b))
+    return (100 + MIN_PERCENT) * shared >= MIN_PERCENT * (F.size(a) + F.size(b))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set"))
     b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set"))
     both = pairs.join(a, "a").join(b, "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    counted = both.select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("sum"))
-    return counted.filter(100 * F.col("shared") >= MIN_PERCENT * (F.col("sum") - F.col("shared"))).select(
-        "a", "b"
-    )
+    return both.filter(_similar(F.col("a_set"), F.col("b_set"))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -172,16 +177,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
 
-    to_leader = shared.filter("doc != lead").select("doc", "lead").distinct()
-    own, other = signatures.alias("own"), signatures.withColumnRenamed("doc", "lead").alias("other")
-    near = to_leader.join(own, "doc").join(other, "lead").filter(_may_match("own", "other"))
-    best = near.groupBy("doc").agg(
-        F.max_by("lead", F.struct(estimated_similarity("own", "other"), -F.col("lead"))).alias("b")
-    )
-    links = stored(_confirmed(best.withColumnRenamed("doc", "a"), sets), "leader-links")
-
+    links = stored(_leader_links(shared, None, signatures, sets), "links")
     groups = connected_components(links)
-    rest = _links_between_groups(shared, groups, signatures, sets)
+    for turn in range(1, LEADER_ROUNDS):
+        other = F.min_by("doc", F.xxhash64(F.lit(turn), "doc"))
+        led = shared.drop("lead").join(shared.groupBy("key").agg(other.alias("lead")), "key")
+        more = stored(_leader_links(led, groups, signatures, sets), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(links)
+    rest = _links_between_groups(shared, groups, distinct, sets)
     every = connected_components(links.union(rest))
     members = filled.select("doc_id", *same_set).join(first, same_set)
     placed = members.join(every, members["doc"] == every["node"], "left").select(
@@ -193,10 +199,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return placed.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _leader_links(
+    shared: DataFrame, groups: DataFrame | None, signatures: DataFrame, sets: DataFrame
+) -> DataFrame:
+    """Confirmed links of documents with the most similar leader outside their own group."""
+    pairs = shared.filter("doc != lead").select("doc", "lead").distinct()
+    if groups is not None:
+        of_doc = groups.select(F.col("node").alias("doc"), F.col("component").alias("doc_group"))
+        of_lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_group"))
+        pairs = pairs.join(of_doc, "doc", "left").join(of_lead, "lead", "left")
+        apart = F.coalesce("doc_group", "doc") != F.coalesce("lead_group", "lead")
+        pairs = pairs.filter(apart).select("doc", "lead")
+    own, other = signatures.alias("own"), signatures.withColumnRenamed("doc", "lead").alias("other")
+    near = pairs.join(own, "doc").join(other, "lead").filter(_may_match("own", "other"))
+    best = near.groupBy(F.col("doc").alias("a")).agg(
+        F.max_by("lead", F.struct(estimated_similarity("own", "other"), -F.col("lead"))).alias("b")
+    )
+    return _confirmed(best, sets)
+
+
 def _links_between_groups(
-    shared: DataFrame, groups: DataFrame, signatures: DataFrame, sets: DataFrame
+    shared: DataFrame, groups: DataFrame, distinct: DataFrame, sets: DataFrame
 ) -> DataFrame:
-    """Links between documents that share a band key but are in different groups so far."""
+    """Links between documents that share a band key but are in different groups so far.
+
+    The join compares full sets itself, each pair under the first key it
+    shares, so it returns links only, however many documents are merely alike.
+    """
     group = F.coalesce("component", "doc")
     placed = shared.join(groups, shared["doc"] == groups["node"], "left").select(
         "key", "doc", "lead", group.alias("group")
@@ -207,17 +236,19 @@ def _links_between_groups(
         F.max(F.when(F.col("doc") == F.col("lead"), F.col("group"))).alias("home"),
     )
     mixed = mixed.filter("low < high").select("key", "home")
-    members = stored(placed.join(mixed, "key").join(signatures, "doc"), "mixed-band-groups")
+    members = placed.join(mixed, "key").join(distinct.drop("set_hash"), "doc").join(sets, "doc")
+    members = stored(members, "mixed-band-groups")
     a, b = members.alias("a"), members.alias("b")
-    pairs = a.filter("a.group != a.home").join(
+    links = a.filter("a.group != a.home").join(
         b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.group") != F.col("b.group"))
         & ((F.col("b.group") == F.col("b.home")) | (F.col("a.doc") < F.col("b.doc")))
-        & _may_match("a", "b"),
+        & _may_match("a", "b")
+        & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.key"))
+        & _similar(F.col("a.shingles"), F.col("b.shingles")),
     )
-    pairs = pairs.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
-    return _confirmed(pairs, sets)
+    return links.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
