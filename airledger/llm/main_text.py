@@ -118,13 +118,19 @@ def _in_main(path: str) -> bool:
 
 
 def page_pattern(blocks: list[Block]) -> list[dict]:
-    """A wrapper that fits one page: its blocks, adjacent ones of one path as a repeated group."""
+    """A wrapper that fits one page: its blocks, adjacent ones of one path as a repeated group.
+
+    ``said`` sums up all texts of a block, which tells pages with different texts apart.
+    """
     pattern: list[dict] = []
     for path, text in blocks:
         if pattern and pattern[-1]["path"] == path:
-            pattern[-1] |= {"repeated": True, "text": None}
+            said = zlib.crc32(text.encode("utf-8", "replace"), pattern[-1]["said"])
+            pattern[-1] |= {"repeated": True, "text": None, "said": said}
         else:
-            pattern.append({"path": path, "text": _mark(text), "optional": False, "repeated": False, "pages": 1})
+            mark = _mark(text)
+            block = {"path": path, "text": mark, "said": mark, "pages": 1}
+            pattern.append(block | {"optional": False, "repeated": False})
     return pattern
 
 
@@ -142,6 +148,7 @@ def align(wrapper: list[dict], page: list[dict]) -> list[dict]:
                         "optional": old["optional"],
                         "repeated": old["repeated"] or new["repeated"],
                         "pages": old["pages"] + 1,
+                        "said": 0,
                     }
                 )
         else:

@@ -6,8 +6,8 @@ through, divided by the source's target. Sorted by that time over all sources,
 the documents form one stream in which every source advances in proportion to
 its target; at time 1 the word budget is spent and the stream ends. A source
 whose target exceeds its size queues its documents once more. Whole documents
-rarely end exactly at a target, so each source may add the one further
-document that fills its gap best.
+rarely end exactly at a target: where a long one does not fit any more, the
+shorter ones behind it move up, and last the one that fills the gap best.
 """
 
 from __future__ import annotations
@@ -135,6 +135,10 @@ def mix_documents(
         .drop("of_source", "before"),
         "mix-queue",
     )
+    taken = taken.join(_moved_up(taken, max_repeats), "doc_id", "left").withColumn(
+        "copies", F.col("copies") + F.coalesce("extra", F.lit(0))
+    )
+    taken = stored(taken.drop("extra"), "mix-queue")
     return taken.join(_fillers(taken, max_repeats), "doc_id", "left").select(
         "doc_id",
         "size",
@@ -146,16 +150,29 @@ def mix_documents(
     )
 
 
-def _fillers(taken: DataFrame, max_repeats: int) -> DataFrame:
-    """Per source, the document whose one further copy brings the source nearest to its target."""
+def _free(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """Documents that may be taken once more, with the words their source lacks (``gap``)."""
     gaps = taken.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")
     )
     gaps = maybe_broadcast(gaps.withColumnRenamed("source", "of_source"))
     free = taken.filter((F.col("copies") < max_repeats) & (F.col("size") > 0))
+    return free.join(gaps, F.col("source").eqNullSafe(F.col("of_source")))
+
+
+def _moved_up(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """Documents that queue on for what a document too long has left over."""
+    short = _free(taken, max_repeats).filter(F.col("size") <= F.col("gap"))
+    queued = queue_positions(short.select("source", "turn", "doc_id", "size", "gap"))
+    fitting = queued.filter(F.col("before") + F.col("size") <= F.col("gap"))
+    return fitting.select("doc_id", F.lit(1).alias("extra")).distinct()
+
+
+def _fillers(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """Per source, the document whose one further copy brings the source nearest to its target."""
     miss = F.abs(F.col("gap") - F.col("size"))
     best = (
-        free.join(gaps, F.col("source").eqNullSafe(F.col("of_source")))
+        _free(taken, max_repeats)
         .filter(miss < F.col("gap"))
         .groupBy("source")
         .agg(F.min_by("doc_id", F.struct(miss, "turn", "doc_id")).alias("doc_id"))
