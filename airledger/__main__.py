@@ -8,8 +8,9 @@
 
 ``--tables`` holds the source tables as ``<name>.parquet``; ``--work`` is a folder
 shared by the cluster where the stage keeps its tables (station list,
-measurements, quarantine, cursors, daily table, report). Each stage prints the
-number of rows it produced.
+measurements, quarantine, cursors, daily table, report). Each stage goes on from
+what the one before has left there, and reads the source tables where it has
+left nothing. It prints the number of rows it produced.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import SparkSession
 
 from airledger import schemas
 from airledger.plans import aggregate, discovery, ingest, refresh, report
+from airledger.sources import snapshots
+from airledger.sources import station_list as sl
+from airledger.sources.tables import daily_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,13 +56,27 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.tables, args.country, towns, list_path=f"{args.work}/stations"
         )
     elif args.stage == "ingest":
+        listed = None
+        if snapshots.latest_path(spark, f"{args.work}/stations"):
+            listed = sl.split_written_line(sl.read_station_list(spark, f"{args.work}/stations"))
         out = ingest.hourly_ingest(
-            spark, args.tables, work=args.work, max_pages=args.max_pages, buckets=args.buckets
+            spark,
+            args.tables,
+            work=args.work,
+            max_pages=args.max_pages,
+            buckets=args.buckets,
+            stations=listed,
         )
     elif args.stage == "aggregate":
-        out = aggregate.daily_aggregation(spark, args.tables, work=args.work)
+        stored = ingest.IngestTables.under(args.work).measurements
+        readings = stored.read(spark) if stored.has_rows(spark) else None
+        out = aggregate.daily_aggregation(spark, args.tables, args.work, readings, args.tz)
     elif args.stage == "report":
-        out = report.daily_report(spark, args.tables, args.date, path=f"{args.work}/report")
+        daily = daily_table(f"{args.work}/daily_averages")
+        if daily.has_rows(spark):
+            out = report.publish_report(spark, daily.read(spark), f"{args.work}/report", args.date)
+        else:
+            out = report.daily_report(spark, args.tables, args.date, path=f"{args.work}/report")
     else:
         out = refresh.full_refresh(spark, args.tables, args.country, towns, args.date, work=args.work)
     print(f"{args.stage}: {out.count()} rows")

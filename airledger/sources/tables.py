@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +55,8 @@ class KeyedTable:
     cluster_desc: tuple[str, ...] = field(default=())
     buckets: int = 1
     bucket_by: str = "station_id"
+    # Name of the partition column that ``day_of`` fills.
+    partition: str = PARTITION
 
     @property
     def columns(self) -> list[str]:
@@ -63,12 +64,12 @@ class KeyedTable:
 
     @property
     def partition_columns(self) -> list[str]:
-        return [PARTITION, BUCKET] if self.buckets > 1 else [PARTITION]
+        return [self.partition, BUCKET] if self.buckets > 1 else [self.partition]
 
     def read_schema(self) -> T.StructType:
         fields = list(self.schema.fields)
-        if PARTITION not in self.columns:
-            fields.append(T.StructField(PARTITION, T.DateType()))
+        if self.partition not in self.columns:
+            fields.append(T.StructField(self.partition, T.DateType()))
         if self.buckets > 1:
             fields.append(T.StructField(BUCKET, T.IntegerType()))
         return T.StructType(fields)
@@ -86,9 +87,9 @@ class KeyedTable:
             return df
         parts = list(parts)
         if self.buckets == 1 or not all(isinstance(p, tuple) for p in parts):
-            return df.filter(F.col(PARTITION).isin([p[0] if isinstance(p, tuple) else p for p in parts]))
+            return df.filter(F.col(self.partition).isin([p[0] if isinstance(p, tuple) else p for p in parts]))
         names = [f"{d.isoformat()}/{b}" for d, b in parts]
-        return df.filter(_partition_name().isin(names))
+        return df.filter(F.concat_ws("/", *self.partition_columns).isin(names))
 
     def has_rows(self, spark: SparkSession) -> bool:
         return fs.has_data_files(spark, self.path)
@@ -108,8 +109,8 @@ class KeyedTable:
         self._write(latest_per_key(rows, self.key, self.order()), mode="errorifexists", dynamic=False)
 
     def _with_partition(self, df: DataFrame) -> DataFrame:
-        if PARTITION not in df.columns:
-            df = df.withColumn(PARTITION, self.day_of())
+        if self.partition not in df.columns:
+            df = df.withColumn(self.partition, self.day_of())
         if self.buckets > 1 and BUCKET not in df.columns:
             df = df.withColumn(
                 BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
@@ -128,25 +129,21 @@ class KeyedTable:
         row of its key, and ``order`` only chooses among new rows.
         """
         batch = self._with_partition(batch.select(*self.columns))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parts = self._touched(batch)
-            if not parts:
-                return []
-            if not self.exists(spark):
-                fs.mkdirs(spark, self.path)
-            order = self.order()
-            if self.has_rows(spark):
-                stored = self.read(spark, parts).withColumn("_new", F.lit(0))
-                fresh = batch.withColumn("_new", F.lit(1))
-                order = [F.col("_new").desc(), *order] if prefer_new else [*order, F.col("_new").desc()]
-                merged = latest_per_key(stored.unionByName(fresh), self.key, order).drop("_new")
-            else:
-                merged = latest_per_key(batch, self.key, order)
-            self._write(merged, mode="overwrite", dynamic=True)
-            return parts
-        finally:
-            batch.unpersist()
+        parts = self._touched(batch)
+        if not parts:
+            return []
+        if not self.exists(spark):
+            fs.mkdirs(spark, self.path)
+        order = self.order()
+        if self.has_rows(spark):
+            stored = self.read(spark, parts).withColumn("_new", F.lit(0))
+            fresh = batch.withColumn("_new", F.lit(1))
+            order = [F.col("_new").desc(), *order] if prefer_new else [*order, F.col("_new").desc()]
+            merged = latest_per_key(stored.unionByName(fresh), self.key, order).drop("_new")
+        else:
+            merged = latest_per_key(batch, self.key, order)
+        self._write(merged, mode="overwrite", dynamic=True)
+        return parts
 
     def replace_where(self, spark: SparkSession, condition: Column, rows: DataFrame) -> list:
         """Delete stored rows matching ``condition`` and insert ``rows`` instead.
@@ -155,21 +152,29 @@ class KeyedTable:
         deleted or a new row are rewritten.
         """
         rows = self._with_partition(rows.select(*self.columns))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not self.exists(spark):
-                fs.mkdirs(spark, self.path)
-            cols = self.partition_columns
-            old = self.read(spark).filter(condition).select(*cols)
-            parts = [tuple(r) for r in old.union(rows.select(*cols)).distinct().collect()]
-            if not parts:
-                return []
-            kept = self.read(spark, parts).filter(~F.coalesce(condition, F.lit(False)))
-            winners = latest_per_key(rows, self.key, self.order())
-            self._write(kept.unionByName(winners), mode="overwrite", dynamic=True)
-            return parts
-        finally:
-            rows.unpersist()
+        if not self.exists(spark):
+            fs.mkdirs(spark, self.path)
+        cols = self.partition_columns
+        old = self.read(spark).filter(condition).select(*cols)
+        parts = [tuple(r) for r in old.union(rows.select(*cols)).distinct().collect()]
+        if not parts:
+            return []
+        kept = self.read(spark, parts).filter(~F.coalesce(condition, F.lit(False)))
+        left = kept.unionByName(latest_per_key(rows, self.key, self.order()))
+        filled = set(self._touched(left))
+        self._write(left, mode="overwrite", dynamic=True)
+        # Dynamic overwrite leaves a partition as it was when no row goes there.
+        for part in parts:
+            if part not in filled:
+                self._empty(spark, part)
+        return parts
+
+    def _empty(self, spark: SparkSession, part: tuple) -> None:
+        """Overwrite one partition with a file that holds no rows."""
+        stored = [f for f in self.read_schema().fields if f.name not in self.partition_columns]
+        folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_columns, part))
+        nothing = spark.createDataFrame([], T.StructType(stored))
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
         df = self._with_partition(df).select(*self.read_schema().fieldNames())
@@ -179,7 +184,10 @@ class KeyedTable:
         # a small batch spread over many days would be coalesced into a single
         # task that writes every day's file one after another.
         writers = _writer_count(df.sparkSession)
-        df = df.repartitionByRange(writers, *self.partition_columns, *self.cluster)
+        # The newest-first columns take part, so one busy station's day can be split too.
+        df = df.repartitionByRange(
+            writers, *self.partition_columns, *self.cluster, *self.cluster_desc
+        )
         df = df.sortWithinPartitions(
             *self.partition_columns, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
         )
@@ -194,10 +202,6 @@ def _writer_count(spark: SparkSession) -> int:
     return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
 
 
-def _partition_name() -> Column:
-    return F.concat_ws("/", F.col(PARTITION).cast("string"), F.col(BUCKET).cast("string"))
-
-
 def measurements_table(
     path: str,
     key: Sequence[str] = schemas.MEASUREMENT_KEY,
@@ -234,7 +238,9 @@ def greatest_name_and_unit_first() -> list[Column]:
 
 
 def daily_table(path: str) -> KeyedTable:
-    """The daily-means table, keyed by station, pollutant and day.
+    """The daily-means table, keyed by station, pollutant and day, partitioned by month.
+
+    A day holds few means at any scale, so daily partitions would be tiny files.
 
     Among several candidate rows of one key the greatest (name, unit) wins,
     nulls lowest.
@@ -244,8 +250,9 @@ def daily_table(path: str) -> KeyedTable:
         schema=schemas.DAILY,
         key=schemas.DAILY_KEY,
         order=greatest_name_and_unit_first,
-        day_of=lambda: F.col("day"),
+        day_of=lambda: F.trunc("day", "month"),
         cluster=("station_id", "parameter"),
+        partition="month",
     )
 
 

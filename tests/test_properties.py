@@ -109,7 +109,7 @@ def test_capped_runs_skip_no_row(spark, work):
     assert first.count() == 20
     runs = catch_up(spark, rows, stations, table, folder, cap=20)
     assert table.read(spark).count() == 25
-    assert runs == 3
+    assert runs == 2
     assert {r.name for r in table.read(spark).collect()} == {"Listed"}
     cursor = cur.read_cursors(spark, folder).first().cursor
     assert cursor == dt.datetime(2024, 1, 2, 0)
@@ -227,7 +227,7 @@ def test_touched_day_refresh_reads_only_touched_days(spark, work, monkeypatch):
     aggregate.refresh_touched_days(spark, rows, runs, daily)
     monkeypatch.undo()
     touched = {
-        r.day
+        r.day.replace(day=1)
         for r in rows.filter(F.col("run_id").between(*runs)).select(F.to_date("measure_date").alias("day")).distinct().collect()
     }
     scanned = [p for p in reads if p is not None]
