@@ -1,8 +1,9 @@
-"""Token ids of whole text batches, encoding each distinct word once.
+"""Token ids of whole text batches, encoding each distinct word once per batch.
 
 A byte-level tokenizer never joins a word with the white space after it, so a
-text is cut before each run of white space and the parts are encoded on their
-own. Most parts recur; their ids are remembered per Python worker.
+text is cut before each run of white space. The distinct parts are written one
+after the other and encoded in few calls; the bytes that each token stands for
+tell which part it belongs to.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ import numpy as np
 
 from airledger.llm.scan import IS_SPACE, Texts, span_hash
 
-# Remembered parts per worker before starting over.
-MAX_REMEMBERED = 400_000
 # How the byte-level pre-tokenizer splits a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -28,10 +27,11 @@ def _printable_bytes() -> dict[str, int]:
 
 
 def _encoder(path: str):
-    """A function from a list of texts to their lists of ids.
+    """A function from a list of texts to their id arrays, and the bytes per token id.
 
     A plain byte-level vocabulary whose merges stand in id order gives the same
-    ids in tiktoken, several times faster; any other file uses tokenizers.
+    ids in tiktoken, several times faster; any other file uses tokenizers, which
+    leaves the bytes per token unknown (None).
     """
     from tokenizers import Tokenizer
 
@@ -47,7 +47,10 @@ def _encoder(path: str):
         plain = None not in made and made == sorted(made)
     if not plain:
         tokenizer = Tokenizer.from_file(path)
-        return lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return lambda texts: [
+            np.array(e.ids, dtype=np.uint32)
+            for e in tokenizer.encode_batch(texts, add_special_tokens=False)
+        ], None
 
     import tiktoken
 
@@ -59,19 +62,19 @@ def _encoder(path: str):
         if token not in special
     }
     encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda texts: [encoding.encode(t, allowed_special="all") for t in texts]
+    token_bytes = np.zeros(encoding.max_token_value + 1, dtype=np.int64)
+    for token, rank in ranks.items():
+        token_bytes[rank] = len(token)
+    for token, rank in special.items():
+        token_bytes[rank] = len(token.encode())
+    return lambda texts: [encoding.encode_to_numpy(t, allowed_special="all") for t in texts], token_bytes
 
 
 class BatchTokenizer:
     """Encodes batches of texts to one flat id array."""
 
     def __init__(self, path: str):
-        self._encode = _encoder(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._encode, self._token_bytes = _encoder(path)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Flat token ids, and each text's offset among them."""
@@ -79,26 +82,38 @@ class BatchTokenizer:
         if len(starts) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         ends = np.append(starts[1:], len(texts.data))
-        hashes, sample, which = np.unique(
+        _, sample, which = np.unique(
             span_hash(texts.prefix_hash(), starts, ends), return_index=True, return_inverse=True
         )
-        if len(self._known) > MAX_REMEMBERED:
-            self._forget()
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._known]
-        data = texts.data.tobytes()
-        parts = [data[starts[sample[k]]: ends[sample[k]]].decode("utf-8", "replace") for k in new]
-        for k, ids in zip(new, self._encode(parts)):
-            self._known[keys[k]] = len(self._ids)
-            self._ids.append(np.array(ids, dtype=np.uint32))
-        chosen = [self._ids[self._known[key]] for key in keys]
-        sizes = np.fromiter(map(len, chosen), dtype=np.int64, count=len(chosen))
-        pool, begin = np.concatenate(chosen), np.cumsum(sizes) - sizes
-        length = sizes[which]
+        pool, begin = self._encode_parts(texts.data, starts[sample], ends[sample])
+        length = np.diff(begin)[which]
         total = np.concatenate([[0], np.cumsum(length)])
         place = np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], length)
         return pool[place], total[np.searchsorted(starts, texts.offsets)]
 
+    def _encode_parts(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given parts of ``data``, and each part's offset among them."""
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+        data = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+        written = data.tobytes()
+        # Replaced bytes would shift all that follows, so parts of such texts are encoded singly.
+        together = self._token_bytes is not None and len(written.decode("utf-8", "ignore").encode()) == len(written)
+        calls = offsets
+        if together:
+            # Parts that would change each other's tokens start a new call.
+            free = np.isin(offsets, part_starts(Texts(data, offsets[[0, -1]])))
+            free[[0, -1]] = False
+            calls = offsets[~free]
+        calls = calls.tolist()
+        ids = self._encode([written[a:b].decode("utf-8", "replace") for a, b in zip(calls, calls[1:])])
+        pool = np.concatenate(ids)
+        if not together:
+            return pool, np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
+        reached = np.concatenate([[0], np.cumsum(self._token_bytes[pool])])
+        return pool, np.searchsorted(reached, offsets)
+
 
 def part_starts(texts: Texts) -> np.ndarray:
     """Where texts may be cut without changing their tokens: before white space after a word.
