@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions import guideline_level, null_as_text
+from airledger.functions import day_start, guideline_level, null_as_text
+from airledger.session import maybe_broadcast
 
 SERIES = ["station_id", "parameter"]
 
@@ -55,8 +56,7 @@ def with_guidelines(
     pollutant code.
     """
     if isinstance(levels, DataFrame):
-        norms = F.broadcast(levels.select("parameter", F.col("norm").cast("double").alias("guideline")))
-        # A guideline table has one row per pollutant code, a handful in practice.
+        norms = maybe_broadcast(levels.select("parameter", F.col("norm").cast("double").alias("guideline")))
         return daily.join(norms, "parameter", "left")
     return daily.withColumn("guideline", guideline_level(F.col("parameter"), levels))
 
@@ -138,6 +138,39 @@ def series_labels(daily: DataFrame, levels=None) -> DataFrame:
     )
 
 
+def station_charts(daily: DataFrame, levels=None) -> DataFrame:
+    """One figure per station: title and series with label, guideline line and points.
+
+    All figures order their series alike: as the pollutants first appear in
+    report order. A station without pollutant codes has an empty list.
+    """
+    first = daily.groupBy("parameter").agg(
+        F.min(F.struct(F.col("station_id").isNull(), F.col("station_id"))).alias("first")
+    )
+    axis = F.transform(
+        "points", lambda p: F.struct(day_start(p["day"]).alias("time"), p["avg_value"].alias("avg_value"))
+    )
+    line = F.struct(
+        "parameter",
+        series_label().alias("label"),
+        "guideline",
+        guideline_label().alias("guideline_label"),
+        axis.alias("points"),
+    )
+    series = (
+        build_series(daily, levels)
+        .join(maybe_broadcast(first), "parameter")
+        .groupBy("station_id")
+        .agg(F.array_sort(F.collect_list(F.struct("first", "parameter", line.alias("line")))).alias("lines"))
+    )
+    titles = station_display_names(daily).withColumnRenamed("name", "station_name")
+    return titles.join(series, "station_id", "left").select(
+        "station_id",
+        station_title().alias("title"),
+        F.coalesce(F.transform("lines", lambda s: s["line"]), F.array()).alias("series"),
+    )
+
+
 def preview(daily: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in report order (ties by name, then unit); a top-k plan."""
     order = report_order() + [F.col("name").asc_nulls_last(), F.col("unit").asc_nulls_last()]

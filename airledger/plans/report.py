@@ -65,6 +65,11 @@ def series_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.series_labels(_daily(spark, tables_dir))
 
 
+def station_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data of one figure per station, in order of station id."""
+    return rep.station_charts(_daily(spark, tables_dir)).orderBy("station_id")
+
+
 def station_display_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One display name per station."""
     return rep.station_display_names(_daily(spark, tables_dir))

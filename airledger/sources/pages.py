@@ -8,10 +8,11 @@ failed page (``error`` set, ``results`` null); pages before a failure count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.session import maybe_broadcast, new_work_folder
 
 FETCH = ("run_id", "station_id")
 
@@ -34,21 +35,21 @@ def counted_pages(pages: DataFrame, max_pages: int = schemas.MAX_PAGES) -> DataF
     empty or failed page, and at most ``max_pages`` of them. A failure ends
     only its own fetch.
     """
-    fetch = Window.partitionBy(*FETCH)
-    first_stop = F.min(F.when(is_stop_page(), F.col("page"))).over(fetch)
-    return (
-        pages.withColumn("_stop", first_stop)
-        .filter(
-            (F.col("page") <= max_pages)
-            & (F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-        )
-        .drop("_stop")
-    )
-
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of each page: page columns, ``position`` and ``record``."""
+    stops = pages.filter(is_stop_page()).groupBy(*[F.col(c).alias(f"_{c}") for c in FETCH])
+    path = new_work_folder(pages.sparkSession, "stop-pages")
+    stops.agg(F.min("page").alias("_stop")).write.parquet(path)
+    # The stops are a small table of their own, so pages are joined where they are read.
+    stops = maybe_broadcast(pages.sparkSession.read.parquet(path))
+    ended = F.col("page") >= F.col("_stop")
+    for column in FETCH:
+        ended &= F.col(column).eqNullSafe(F.col(f"_{column}"))
+    return pages.filter(F.col("page") <= max_pages).join(stops, ended, "left_anti")
+
+
+def page_records(pages: DataFrame, *more: str) -> DataFrame:
+    """One row per record of each page: page columns, any ``more``, ``position`` and ``record``."""
     keep = [c for c in ("page_id", "run_id", "station_id", "page", "fetched_at") if c in pages.columns]
+    keep += more
     return pages.select(*keep, F.posexplode("results").alias("position", "record"))
 
 

@@ -22,6 +22,7 @@ TABLES = [
     "reading_pages",
     "landed_readings",
     "stored_daily",
+    "backlog_pages",
 ]
 
 
