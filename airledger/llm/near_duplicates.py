@@ -177,18 +177,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
 
-    links = stored(_leader_links(shared, None, signatures, sets), "links")
-    groups = connected_components(links)
+    groups = connected_components(_leader_links(shared, None, signatures, sets))
     for turn in range(1, LEADER_ROUNDS):
         other = F.min_by("doc", F.xxhash64(F.lit(turn), "doc"))
         led = shared.drop("lead").join(shared.groupBy("key").agg(other.alias("lead")), "key")
         more = stored(_leader_links(led, groups, signatures, sets), "links")
         if more.isEmpty():
             break
-        links = links.union(more)
-        groups = connected_components(links)
+        groups = connected_components(_stars(groups).union(more))
     rest = _links_between_groups(shared, groups, distinct, sets)
-    every = connected_components(links.union(rest))
+    every = connected_components(_stars(groups).union(rest))
     members = filled.select("doc_id", *same_set).join(first, same_set)
     placed = members.join(every, members["doc"] == every["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc").alias("component_id")
@@ -199,6 +197,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return placed.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _stars(groups: DataFrame) -> DataFrame:
+    """Links from every node to its group's smallest, which stand for all links found so far."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _leader_links(
     shared: DataFrame, groups: DataFrame | None, signatures: DataFrame, sets: DataFrame
 ) -> DataFrame:
