@@ -1,12 +1,13 @@
 """Remove multi-line passages that repeat across a corpus.
 
-Lines are grouped into chunks whose boundaries depend only on the lines around
-them: a chunk ends where a rolling hash over the last line hashes hits a fixed
-remainder. Inserting or deleting lines therefore moves no boundary further
-away, and a shared passage falls into the same chunks wherever it stands. Of
-the chunks with two or more lines that occur repeatedly, byte for byte, the
-first stays and later ones are removed. Everything runs in Spark's own
-functions.
+Every two neighbouring lines are hashed. Where such a hash is found again, its
+neighbours tell how far the passage goes: hashes that stand between the same
+two everywhere belong to one passage, any other is a passage of its own. All
+places of a passage thus begin and end at the same lines, whatever surrounds
+them. Of passages that are equal byte for byte, the first stays and later ones
+are removed, so that each line stays at the first place it has in the corpus.
+Blank lines belong to the line before them and are not compared. Everything
+runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from airledger.llm.tables import stored
 from airledger.session import maybe_broadcast, read_table
 
-# Lines that a boundary decision looks at, and one boundary in how many lines on average.
-ROLLING_LINES, BOUNDARY_EVERY = 2, 3
-MIN_LINES = 2
+# A line feed before a line that is not blank.
+LINE_START = r"\n(?=[^\S\n]*\S)"
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,56 +30,100 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def line_chunks(text: Column) -> Column:
-    """The text as an array of chunks (number, lines, body); joined by line feeds they are the text."""
+    """The text as an array of its lines (number, body), each with the blank lines after it.
 
-    def cut(lines: Column, hashes: Column) -> Column:
-        def is_end(i: Column) -> Column:
-            window = [F.get(hashes, i - k) for k in range(1, ROLLING_LINES + 1)]
-            return (i == F.size(lines)) | (F.pmod(F.xxhash64(*window), F.lit(BOUNDARY_EVERY)) == 0)
+    Joined by line feeds they are the text.
+    """
+    return F.transform(
+        F.split(text, LINE_START, -1), lambda body, k: F.struct(k.alias("number"), body.alias("body"))
+    )
+
+
+def _line(chunk: Column) -> Column:
+    return F.substring_index(chunk["body"], "\n", 1)
+
+
+def _line_pairs(text: Column) -> Column:
+    """Neighbouring lines as an array of (number of the first, hash of both, hash of the lines around)."""
+
+    def pairs(hashes: Column) -> Column:
+        def pair(line: Column, k: Column) -> Column:
+            both = F.xxhash64(line, F.get(hashes, k + 1))
+            around = F.xxhash64(F.get(hashes, k - 1), F.get(hashes, k + 2), k == 0, k + 2 == F.size(hashes))
+            return F.struct(k.alias("number"), both.alias("pair"), around.alias("around"))
+
+        return F.slice(F.transform(hashes, pair), 1, F.greatest(F.size(hashes) - 1, F.lit(0)))
+
+    # Only the first line can be blank.
+    lines = F.filter(line_chunks(text), lambda c: c["body"].rlike(r"\S"))
+    return _bound(F.transform(lines, lambda c: F.xxhash64(_line(c))), pairs)
 
-        ends = F.filter(F.sequence(F.lit(1), F.size(lines)), is_end)
-        return _bound(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, e, end, k)))
 
-    def chunk(lines: Column, ends: Column, end: Column, k: Column) -> Column:
-        start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-        body = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-        return F.struct(k.alias("number"), (end - start).alias("lines"), body.alias("body"))
+def _passages(found: Column) -> Column:
+    """Sorted places (number, alone) of repeated pairs as an array of passages (first, last line)."""
+
+    def edges(places: Column, step: int) -> Column:
+        def is_edge(place: Column, k: Column) -> Column:
+            other = F.get(places, k + step)
+            joined = ~place["alone"] & ~other["alone"] & (other["number"] == place["number"] + step)
+            return ~F.coalesce(joined, F.lit(False))
+
+        return F.filter(places, is_edge)
 
     return _bound(
-        F.split(text, "\n", -1),
-        lambda lines: _bound(
-            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes)
+        found,
+        lambda places: F.zip_with(
+            edges(places, -1),
+            edges(places, 1),
+            lambda a, b: F.struct(a["number"].alias("first"), (b["number"] + 1).alias("last")),
         ),
     )
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks to remove: (doc_id, text_hash, numbers) for each document that repeats earlier ones.
+    """Passages to remove: (doc_id, text_hash, passages) for each document that repeats earlier ones.
 
-    The first occurrence, by doc_id and position, is not listed.
+    A passage is given by its first and last line, counted without a blank
+    start. The first occurrence, by doc_id and position, is not listed.
     """
-    chunks = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.inline(line_chunks(F.col("text")))
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    pairs = named.select("doc_id", "text_hash", F.inline(_line_pairs(F.col("text"))))
+    often = pairs.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("alone")
+    )
+    often = stored(often.filter("n > 1").select("pair", "alone"), "repeated-pairs")
+    places = pairs.join(maybe_broadcast(often), "pair").groupBy("doc_id", "text_hash")
+    found = places.agg(
+        _passages(F.sort_array(F.collect_set(F.struct("number", "alone")))).alias("passages")
     )
-    long = chunks.filter((F.col("lines") >= MIN_LINES) & (F.trim(F.col("body")) != "")).withColumn(
-        "body_hash", F.xxhash64("body")
+    found = maybe_broadcast(stored(found, "repeated-places")).withColumnsRenamed(
+        {"doc_id": "_of", "text_hash": "_hash"}
     )
-    often = long.groupBy("body_hash").count().filter("count > 1").select("body_hash")
-    maybe = stored(long.join(maybe_broadcast(often), "body_hash", "left_semi"), "repeated-lines")
-    place = F.struct("doc_id", "number", "text_hash")
+    same = named["doc_id"].eqNullSafe(found["_of"]) & (named["text_hash"] == found["_hash"])
+
+    def bodies(lines: Column) -> Column:
+        def body(p: Column) -> Column:
+            return F.array_join(F.slice(lines, p["first"] + 1, p["last"] - p["first"] + 1), "\n")
+
+        return F.transform(F.col("passages"), lambda p: F.struct(p.alias("passage"), body(p).alias("body")))
+
+    lines = F.transform(F.filter(line_chunks(F.col("text")), lambda c: c["body"].rlike(r"\S")), _line)
+    maybe = named.join(found, same).select("doc_id", "text_hash", F.inline(_bound(lines, bodies)))
+    maybe = stored(maybe.withColumn("body_hash", F.xxhash64("body")), "repeated-lines")
+    place = F.struct("doc_id", "text_hash", "passage")
     # Grouping by the body compares bytes, so equal hashes alone remove nothing.
     first = maybe.groupBy("body_hash", "body").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.filter("n > 1").select("body_hash", "body", "first")
     later = maybe.join(first, ["body_hash", "body"]).filter(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set("passage").alias("passages"))
 
 
 def _cleaned(docs: DataFrame) -> DataFrame:
-    """The documents with ``_removed`` (chunk numbers) attached."""
+    """The documents with ``_removed`` (passages) attached."""
     listed = stored(repeated_chunks(docs.select("doc_id", "text")), "removed-lines")
     listed = maybe_broadcast(
         listed.select(
-            F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("numbers").alias("_removed")
+            F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("passages").alias("_removed")
         )
     )
     same = docs["doc_id"].eqNullSafe(listed["_of"]) & (F.xxhash64(docs["text"]) == listed["_hash"])
@@ -87,10 +131,15 @@ def _cleaned(docs: DataFrame) -> DataFrame:
 
 
 def _remaining(text: Column, removed: Column) -> Column:
-    kept = F.filter(line_chunks(text), lambda c: ~F.array_contains(removed, c["number"]))
-    return F.when(removed.isNull(), text).otherwise(
-        F.array_join(F.transform(kept, lambda c: c["body"]), "\n")
-    )
+    def kept(chunks: Column) -> Column:
+        blank_start = F.when(F.get(chunks, F.lit(0))["body"].rlike(r"\S"), 0).otherwise(1)
+        numbers = F.flatten(
+            F.transform(removed, lambda p: F.sequence(p["first"] + blank_start, p["last"] + blank_start))
+        )
+        left = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), numbers)
+        return F.array_join(F.transform(left, lambda k: F.get(chunks, k)["body"]), "\n")
+
+    return F.when(removed.isNull(), text).otherwise(_bound(line_chunks(text), kept))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -106,7 +155,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of ``documents`` with its remaining text and the number of removed chunks."""
+    """Every row of ``documents`` with its remaining text and the number of removed passages."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return _cleaned(docs).select(
         "doc_id",

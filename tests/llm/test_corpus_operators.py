@@ -117,6 +117,24 @@ def test_line_chunks_join_to_the_text_and_only_later_copies_go(docs, rows):
     assert lines_left | {" \t"} >= {line for line in lines_before if line.strip()}
 
 
+def test_shared_passages_of_a_few_lines_leave_later_documents(spark):
+    # Made-up lines; some passages overlap, and one text has blank lines and a blank start.
+    own = iter(f"own line {i}" for i in range(10_000))
+    passages = [[f"passage {k} line {i}" for i in range(2 + k % 4)] for k in range(40)]
+    texts, expected = [], []
+    for copy in range(3):
+        for k, passage in enumerate(passages):
+            before, after = ([next(own) for _ in range(n)] for n in (k % 3, 1 + k % 2))
+            part = passage[1:] if copy == 2 and len(passage) > 2 else passage
+            texts.append("\n".join(before + part + after))
+            expected.append("\n".join(before + (part if copy == 0 else []) + after))
+    texts += ["\n \nnew\n\n" + "\n\n".join(passages[3]) + "\nend", "single\n\nx", "single\n\ny"]
+    expected += ["\n \nnew\n\nend", "single\n\nx", "single\n\ny"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == dict(enumerate(expected))
+
+
 def test_mix_reaches_targets_with_whole_documents(docs, rows):
     mixed = mix_documents(docs).collect()
     sizes = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
