@@ -135,6 +135,14 @@ def test_shared_passages_of_a_few_lines_leave_later_documents(spark):
     assert got == dict(enumerate(expected))
 
 
+def test_copies_of_whole_documents_leave_no_scraps(spark):
+    # Made-up lines.
+    texts = ["\n".join(f"text {k} line {i}" for i in range(2 + k)) for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_mix_reaches_targets_with_whole_documents(docs, rows):
     mixed = mix_documents(docs).collect()
     sizes = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
