@@ -45,6 +45,11 @@ SIDE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice popup promo promotion related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# First and last words of class names that describe a state or layout, such as has-sidebar or comments-open.
+STATE_STARTS = frozenset("has with without no".split())
+STATE_ENDS = frozenset("open closed enabled disabled".split())
+# With one of these words, a header class marks the head of an article, not of the site.
+ENTRY_WORDS = frozenset("article entry post story".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
 
 TOKEN = re.compile(
@@ -94,22 +99,33 @@ def text_blocks(html: str) -> list[Block]:
             path.pop()
         if name != "hr":
             labels = " ".join(a or b or c for a, b, c in LABELS.findall(token["attributes"]))
-            words = sorted(set(WORDS.findall(labels.lower())))
-            path.append(".".join([name, *words]))
+            path.append(".".join([name, *sorted(_label_words(labels))]))
     said.append(html[at:])
     close()
     return found
 
 
+def _label_words(labels: str) -> set[str]:
+    """The words of class names and the like that tell what an element holds."""
+    found: set[str] = set()
+    for label in labels.lower().split():
+        words = WORDS.findall(label)
+        if len(words) > 1 and (words[0] in STATE_STARTS or words[-1] in STATE_ENDS):
+            continue
+        found.update(w for w in words if w != "header" or not ENTRY_WORDS.intersection(words))
+    return found
+
+
 def _is_side(path: str) -> bool:
     inside_main = False
     for element in path.split(">"):
         name, *words = element.split(".")
         if name in SIDE_ELEMENTS or (name == "header" and not inside_main):
             return True
-        if name not in ("html", "body") and SIDE_WORDS.intersection(words):
-            return True
         inside_main |= name in MAIN_ELEMENTS
+        marks = SIDE_WORDS.intersection(words)
+        if name not in ("html", "body") and (marks - {"header"} if inside_main else marks):
+            return True
     return False
 
 

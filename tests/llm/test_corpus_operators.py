@@ -257,6 +257,21 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html.main_text("", []) == "" and html.main_text("<p", []) == "" and html.main_text("a < b", []) == "a < b"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'><article><h1>Title</h1><p>Story</article></div>",
+        "<div class='with-nav no-footer'><article class='post comments-open'><h1>Title</h1><p>Story</article></div>",
+        "<article><div class='entry-header'><h1>Title</h1></div><p>Story</article>",
+        "<article><div class='header'><h1>Title</h1></div><p>Story</article>",
+        "<div class='header'>Site</div><div><div class='post-header'><h1>Title</h1></div><p>Story</div>",
+        "<article><h1>Title</h1><p>Story<div class='sidebar menu'>Menu</div><div class='comments'>First!</div></article>",
+    ],
+)
+def test_class_names_of_state_and_layout_hide_no_article(page):
+    assert html.main_text(page, []) == "Title\n\nStory"
+
+
 def test_wrapper_separates_fixed_text_from_slots():
     pages = [f"<div>Daily News</div><div><p>Story {i}</p><p>More {i}</p></div>" for i in range(4)]
     wrapper = html.infer_wrapper([html.page_pattern(html.text_blocks(p)) for p in pages])
