@@ -7,8 +7,9 @@ without unions: a block that only some pages have becomes optional, adjacent
 blocks of one path a repeated group, and text that differs a slot. Text that
 is fixed on a host belongs to its template.
 
-The main text is what stands in an article or main element, or outside any
-such element in the wrapper's slots, except for menus, notices and the like.
+The main text is what stands in the wrapper's slots, except for menus, notices
+and the like. Article and main elements narrow it down where they hold the
+bulk of that text.
 """
 
 from __future__ import annotations
@@ -130,7 +131,29 @@ def _is_side(path: str) -> bool:
 
 
 def _in_main(path: str) -> bool:
-    return any(e.partition(".")[0] in MAIN_ELEMENTS or ".main" in e for e in path.split(">"))
+    return any(e.partition(".")[0] in MAIN_ELEMENTS for e in path.split(">"))
+
+
+def _named_main(path: str) -> bool:
+    return any("main" in e.split(".")[1:] for e in path.split(">"))
+
+
+def _main_part(blocks: list[Block]) -> list[Block]:
+    """The blocks in article or main elements, or below the class main, if they hold the bulk of the text.
+
+    Elements do when no other path has more text, classes when all others
+    together have less. Otherwise all blocks are the main part.
+    """
+    for is_inside, outweighs in ((_in_main, max), (_named_main, sum)):
+        inside, others = 0, {"": 0}
+        for path, text in blocks:
+            if is_inside(path):
+                inside += len(text)
+            else:
+                others[path] = others.get(path, 0) + len(text)
+        if inside and inside >= outweighs(others.values()):
+            return [b for b in blocks if is_inside(b[0])]
+    return blocks
 
 
 def page_pattern(blocks: list[Block]) -> list[dict]:
@@ -182,15 +205,11 @@ def infer_wrapper(pages: list[list[dict]]) -> list[dict]:
 
 
 def content_slots(wrapper: list[dict], paths: set[str]) -> dict[str, set[int]]:
-    """The wrapper's blocks that hold main text on a page with these paths.
+    """The wrapper's blocks that can hold main text on a page with these paths.
 
-    Each path comes with the fixed texts to leave out. Blocks in an article or
-    main element are all content; without any, every slot is that is no side matter.
+    Each path that is no side matter comes with the fixed texts to leave out.
     """
     there = [b for b in wrapper if b["path"] in paths and not _is_side(b["path"])]
-    inside = {b["path"]: set() for b in there if _in_main(b["path"])}
-    if inside:
-        return inside
     slots: dict[str, set[int]] = {b["path"]: set() for b in there}
     for block in there:
         if block["text"] and block["pages"] >= MIN_AGREEING:
@@ -208,7 +227,8 @@ def main_text(html: str, wrapper: list[dict]) -> str:
     if not paths <= {b["path"] for b in wrapper}:
         wrapper = align(wrapper, page_pattern(blocks))
     slots = content_slots(wrapper, paths)
-    return "\n\n".join(t for p, t in blocks if p in slots and _mark(t) not in slots[p])
+    filled = [(p, t) for p, t in blocks if p in slots and _mark(t) not in slots[p]]
+    return "\n\n".join(text for _, text in _main_part(filled))
 
 
 def _mark(text: str) -> int:

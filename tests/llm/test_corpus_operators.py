@@ -272,6 +272,15 @@ def test_class_names_of_state_and_layout_hide_no_article(page):
     assert html.main_text(page, []) == "Title\n\nStory"
 
 
+def test_story_outside_of_article_elements_is_found():
+    story = "<div><p>" + "One two three. " * 9 + "</p><p>Four.</p></div>"
+    expected = ("One two three. " * 9).strip() + "\n\nFour."
+    assert expected in html.main_text(story + "<article><p>Teaser</p></article>", [])
+    assert html.main_text("<h1 class='main-title'>Title</h1>" + story, []) == "Title\n\n" + expected
+    assert html.main_text("<div>More</div><div class='main'>" + story + "</div>", []) == expected
+    assert html.main_text("<div>More</div><article>" + story + "</article>", []) == expected
+
+
 def test_wrapper_separates_fixed_text_from_slots():
     pages = [f"<div>Daily News</div><div><p>Story {i}</p><p>More {i}</p></div>" for i in range(4)]
     wrapper = html.infer_wrapper([html.page_pattern(html.text_blocks(p)) for p in pages])
