@@ -1,11 +1,12 @@
 """Main text of web pages, with wrappers inferred per host.
 
 A page is read as a stream of text blocks, each with the path of block-level
-elements around it. Pages of one host come from the same templates, so a few
-of them are aligned one after the other into a wrapper, a regular expression
-without unions: a block that only some pages have becomes optional, adjacent
-blocks of one path a repeated group, and text that differs a slot. Text that
-is fixed on a host belongs to its template.
+elements around it. Pages of one host come from the same templates, so they are
+aligned one after the other into a wrapper, a regular expression without
+unions: a block that only some pages have becomes optional, adjacent blocks of
+one path a repeated group, and text that differs a slot. Text that is fixed on
+a host belongs to its template; how many of the host's stories it stands with
+is counted over all pages.
 
 The main text is what stands in the wrapper's slots, except for menus, notices
 and the like. Article and main elements narrow it down where they hold the
@@ -16,21 +17,24 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
+from heapq import nlargest
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.llm.tables import stored
 from airledger.session import maybe_broadcast, read_table
 
-# A wrapper is inferred from at most this many pages of its host.
-SAMPLE_PAGES = 8
 # Distinct pages that must agree before a text counts as part of the template.
 MIN_AGREEING = 3
+# They must also be this share of the host's pages with such a block: outside and inside of article elements.
+MIN_SHARE, MIN_SHARE_IN_MAIN = 0.1, 0.5
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -117,6 +121,7 @@ def _label_words(labels: str) -> set[str]:
     return found
 
 
+@lru_cache(maxsize=100_000)
 def _is_side(path: str) -> bool:
     inside_main = False
     for element in path.split(">"):
@@ -164,7 +169,7 @@ def page_pattern(blocks: list[Block]) -> list[dict]:
     pattern: list[dict] = []
     for path, text in blocks:
         if pattern and pattern[-1]["path"] == path:
-            said = zlib.crc32(text.encode("utf-8", "replace"), pattern[-1]["said"])
+            said = _mark(f"{pattern[-1]['said']} {text}")
             pattern[-1] |= {"repeated": True, "text": None, "said": said}
         else:
             mark = _mark(text)
@@ -184,9 +189,9 @@ def align(wrapper: list[dict], page: list[dict]) -> list[dict]:
                     {
                         "path": old["path"],
                         "text": old["text"] if old["text"] == new["text"] else None,
-                        "optional": old["optional"],
+                        "optional": old["optional"] or new["optional"],
                         "repeated": old["repeated"] or new["repeated"],
-                        "pages": old["pages"] + 1,
+                        "pages": old["pages"] + new["pages"],
                         "said": 0,
                     }
                 )
@@ -195,6 +200,21 @@ def align(wrapper: list[dict], page: list[dict]) -> list[dict]:
     return merged
 
 
+def extend(wrapper: list[dict], page: list[dict]) -> list[dict]:
+    """The wrapper generalised to the page's elements, whatever their texts.
+
+    A page that the wrapper has all blocks for, in their order, adds none.
+    """
+    merged, at = [], 0
+    for block in wrapper:
+        if at < len(page) and page[at]["path"] == block["path"]:
+            merged += align([block], [page[at]])
+            at += 1
+        else:
+            merged.append(block | {"optional": True})
+    return merged if at == len(page) else align(wrapper, page)
+
+
 def infer_wrapper(pages: list[list[dict]]) -> list[dict]:
     """Align the distinct pages of a host one after the other."""
     distinct = list({json.dumps(p): p for p in pages}.values())
@@ -220,19 +240,19 @@ def content_slots(wrapper: list[dict], paths: set[str]) -> dict[str, set[int]]:
 def main_text(html: str, wrapper: list[dict]) -> str:
     """The text that the wrapper's content slots take from the page, joined by empty lines.
 
-    A page with blocks unknown to the wrapper extends it first.
+    Blocks unknown to the wrapper are slots.
     """
     blocks = text_blocks(html)
-    paths = {path for path, _ in blocks}
-    if not paths <= {b["path"] for b in wrapper}:
-        wrapper = align(wrapper, page_pattern(blocks))
-    slots = content_slots(wrapper, paths)
+    known = {b["path"] for b in wrapper}
+    own = [b for b in page_pattern(blocks) if b["path"] not in known]
+    slots = content_slots(wrapper + own, {path for path, _ in blocks})
     filled = [(p, t) for p, t in blocks if p in slots and _mark(t) not in slots[p]]
     return "\n\n".join(text for _, text in _main_part(filled))
 
 
 def _mark(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "replace"))
+    digest = blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
 def _host(url: Column) -> Column:
@@ -240,49 +260,76 @@ def _host(url: Column) -> Column:
     return F.lower(F.coalesce(host, F.lit("")))
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host (host, wrapper as JSON), from pages with url and html.
+def _said_with(blocks: list[Block]) -> Iterator[tuple[str, int | None, int]]:
+    """(path, text, story) for a page's blocks that are no side matter, and (path, None, story) for each path.
 
-    Sample pages are picked by a hash, one per host and bucket, with partial
-    aggregation, so a host with most of the pages is no burden on one task.
+    The story is the longest other text, so copies of an article tell of one story.
     """
+    plain = {(path, text) for path, text in blocks if not _is_side(path)}
+    longest = nlargest(2, {text for _, text in plain}, key=lambda text: (len(text), text))
+    stories = [*map(_mark, longest), 0]
+    for path, text in plain:
+        yield path, _mark(text), stories[text == longest[0]]
+    for path in {path for path, _ in plain}:
+        yield path, None, stories[0]
+
+
+def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the texts of pages (host, html) stand with, and a wrapper per host and batch."""
+    for batch in batches:
+        rows: set[tuple] = set()
+        wrappers: dict[str, list[dict]] = {}
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            blocks = text_blocks(html)
+            rows.update((host, *said, None) for said in _said_with(blocks))
+            page = [b | {"text": None, "said": 0} for b in page_pattern(blocks)]
+            wrappers[host] = extend(wrappers[host], page) if host in wrappers else page
+        for host, wrapper in wrappers.items():
+            # Blocks of a single page are slots anyway.
+            shared = [b | {"pages": 1} for b in wrapper if b["pages"] > 1]
+            rows.add((host, None, None, None, json.dumps(shared)))
+        columns = list(zip(*rows)) or [()] * 5
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)], names=["host", "path", "text", "story", "wrapper"]
+        )
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper per host from those of its batches, with the host's fixed texts as optional blocks."""
+    for batch in batches:
+        merged = []
+        for wrappers, fixed in zip(batch.column("wrappers").to_pylist(), batch.column("fixed").to_pylist()):
+            wrapper: list[dict] = []
+            for part in wrappers:
+                wrapper = extend(wrapper, json.loads(part)) if wrapper else json.loads(part)
+            kind = {"said": 0, "optional": True, "repeated": False}
+            merged.append(json.dumps(wrapper + [block | kind for block in fixed or []]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(merged, pa.string())], names=["host", "wrapper"]
+        )
 
-    def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best: dict[tuple[str, int], tuple[int, str]] = {}
-            for host, turn, html in zip(*(batch.column(c).to_pylist() for c in ("host", "turn", "html"))):
-                slot = (host, turn % SAMPLE_PAGES)
-                if slot not in best or turn < best[slot][0]:
-                    best[slot] = (turn, html)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "host": pa.array([h for h, _ in best], pa.string()),
-                    "bucket": pa.array([b for _, b in best], pa.int32()),
-                    "turn": pa.array([t for t, _ in best.values()], pa.int64()),
-                    "pattern": pa.array(
-                        [json.dumps(page_pattern(text_blocks(h))) for _, h in best.values()], pa.string()
-                    ),
-                }
-            )
 
-    hosts = pages.filter(F.col("html").isNotNull()).select(
-        _host(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("turn"), "html"
-    )
-    sample = hosts.mapInArrow(patterns, "host string, bucket int, turn long, pattern string")
-    sample = sample.groupBy("host", "bucket").agg(F.min_by("pattern", "turn").alias("pattern"))
-
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                json.dumps(infer_wrapper([json.loads(p) for p in group]))
-                for group in batch.column("patterns").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array(found, pa.string())], names=["host", "wrapper"]
-            )
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """One wrapper per host (host, wrapper as JSON), from all pages with url and html.
 
-    gathered = sample.groupBy("host").agg(F.sort_array(F.collect_list("pattern")).alias("patterns"))
-    return gathered.mapInArrow(infer, "host string, wrapper string")
+    Texts are counted with partial aggregation and every batch sends one
+    wrapper per host, so a host with most of the pages is no burden on one task.
+    """
+    hosts = pages.filter(F.col("html").isNotNull()).select(_host(F.col("url")).alias("host"), "html")
+    scanned = hosts.mapInArrow(_scanned, "host string, path string, text long, story long, wrapper string")
+    scanned = stored(scanned, "page-blocks")
+    counts = scanned.filter("path is not null").groupBy("host", "path", "text")
+    counts = stored(counts.agg(F.count_distinct("story").alias("pages")), "block-counts")
+    every = counts.filter("text is null").select("host", "path", F.col("pages").alias("of"))
+    in_main = F.col("path").rlike(r"(^|>)(article|main)([.>]|$)")
+    share = F.when(in_main, MIN_SHARE_IN_MAIN).otherwise(MIN_SHARE)
+    fixed = counts.filter((F.col("pages") >= MIN_AGREEING) & F.col("text").isNotNull()).join(every, ["host", "path"])
+    fixed = fixed.filter(F.col("pages") >= share * F.col("of")).groupBy("host")
+    fixed = fixed.agg(F.sort_array(F.collect_list(F.struct("path", "text", "pages"))).alias("fixed"))
+    parts = scanned.filter("wrapper is not null").groupBy("host")
+    parts = parts.agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
+    return stored(parts.join(fixed, "host", "left").mapInArrow(_merged, "host string, wrapper string"), "wrappers")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -288,6 +288,24 @@ def test_wrapper_separates_fixed_text_from_slots():
     assert html.main_text(pages[0], wrapper) == "Story 0\n\nMore 0"
 
 
+def test_fixed_text_is_learned_from_all_pages_of_a_host(spark):
+    # Made-up pages: a notice on every fifth, a rare layout with a line of its own, and copies of one article.
+    def page(i: int) -> str:
+        notice = "<p>Our offices are closed today.</p>" if i % 5 == 0 else ""
+        rare = "<section>Printed edition</section>" if i % 40 == 1 else ""
+        return f"{rare}<div>{notice}<p>Story {i} is told here at some length, {i * 7} words.</p><p>End {i}</p></div>"
+
+    copy = "<div><p>One article that stands on many pages of a host.</p><p>Its end.</p></div>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(200)]
+    rows += [(i, f"http://b.example/{i}", copy + f"<div>{i}</div>") for i in range(200, 220)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.text for r in html.extract_main_text(pages).collect()}
+    for i in range(200):
+        assert got[i] == f"Story {i} is told here at some length, {i * 7} words.\n\nEnd {i}"
+    for i in range(200, 220):
+        assert got[i] == f"One article that stands on many pages of a host.\n\nIts end.\n\n{i}"
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
