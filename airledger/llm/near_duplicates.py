@@ -262,9 +262,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents (doc_id, text, any other columns) with one document left of each group.
 
-    That is the one with the smallest id; rows without an id all stay.
+    That is the one with the smallest id. Of rows that repeat both id and text
+    one stays; rows without an id all stay.
     """
     dropped = near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(maybe_broadcast(stored(dropped, "dropped-copies")), "doc_id", "left_anti").select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    left = docs.join(maybe_broadcast(stored(dropped, "dropped-copies")), "doc_id", "left_anti")
+    # Only rows with a repeated id are shuffled with their texts.
+    repeated = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1")
+    repeated = maybe_broadcast(stored(repeated.select("doc_id"), "repeated-ids"))
+    once = left.join(repeated, "doc_id", "left_anti")
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(*[F.col(f"`{c}`") for c in docs.columns])

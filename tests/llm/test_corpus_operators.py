@@ -102,6 +102,14 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {r.doc_id for r in left.collect()} == {d for d in sets if root[d] == d}
 
 
+def test_rows_that_repeat_id_and_text_stay_once(spark):
+    # Made-up rows, as in a table that was loaded twice.
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (3, "seven eight"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows * 2 + [(None, "nine ten")] * 2, "doc_id long, text string").repartition(4)
+    left = sorted(map(tuple, without_near_duplicates(docs).collect()), key=str)
+    assert left == sorted([rows[0], *rows[2:], (None, "nine ten"), (None, "nine ten")], key=str)
+
+
 def test_line_chunks_join_to_the_text_and_only_later_copies_go(docs, rows):
     for r in docs.select("text", line_chunks(docs["text"]).alias("c")).collect():
         assert r.text == (None if r.c is None else "\n".join(c.body for c in r.c))
