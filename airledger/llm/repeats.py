@@ -1,7 +1,7 @@
 """Remove long byte strings that occur more than once in a corpus, by suffix order.
 
-In a suffix array, suffixes that share their first 200 bytes are neighbours,
-and the previous or next smaller position among them is an earlier match.
+Suffixes are ranked by their first 200 bytes. Those of one rank match each
+other, and the one at the smallest position is the first occurrence.
 Sorting every suffix of a corpus would move each byte hundreds of times, so
 the corpus is first divided such that no match is lost: every 200-byte window
 belongs to the smallest hash among its 48-byte strings, and equal windows to
