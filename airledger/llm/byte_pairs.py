@@ -17,7 +17,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ REPLAY_BYTES = 8 << 20
 # A worker forgets its encoded words when it holds more than this many.
 REMEMBERED_WORDS = 400_000
 
+DECODED = "doc_id long, ids array<int>, decoded binary"
+
 
 def gather(pool: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The spans of ``pool`` that start at ``begin``, one after the other."""
@@ -54,17 +56,23 @@ class WordSplitter:
         import tiktoken
 
         self._pattern = regex.compile(pattern)
-        characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
         single = {bytes([b]): b for b in range(256)}
-
-        def matched(kind: str) -> tuple[set[str], set[str]]:
-            engine = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single, special_tokens={})
-            return set(engine.decode(engine.encode_ordinary(characters))), set(regex.findall(kind, characters))
-
-        (letters, own_letters), (digits, own_digits) = matched(r"\p{L}"), matched(r"\p{N}")
-        differ = (letters ^ own_letters) | (digits ^ own_digits)
-        self._plain = {ord(c): "a" if c in letters else "1" if c in digits else "." for c in differ}
-        self._differ = differ
+        engines = {
+            kind: tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single, special_tokens={})
+            for kind in (r"\p{L}", r"\p{N}")
+        }
+        self._plain: dict[int, str] = {}
+        for start in range(0, 0x110000, 0x800):
+            if 0xD800 <= start < 0xE000:
+                continue
+            characters = "".join(map(chr, range(start, start + 0x800)))
+            (letters, own_letters), (digits, own_digits) = (
+                (set(engine.decode(engine.encode_ordinary(characters))), set(regex.findall(kind, characters)))
+                for kind, engine in engines.items()
+            )
+            for c in (letters ^ own_letters) | (digits ^ own_digits):
+                self._plain[ord(c)] = "a" if c in letters else "1" if c in digits else "."
+        self._differ = frozenset(map(chr, self._plain))
 
     def words(self, text: str) -> list[str]:
         if text.isascii() or self._differ.isdisjoint(set(text)):
@@ -82,13 +90,15 @@ class MergeReplay:
         # Stands between words, and where a merged token has left its place.
         self.gap = max(self.ranks.values()) + 1
         self._width = self.gap + 1
-        # Which token two neighbouring tokens merge into.
-        self._merged = {
+        # Which token two neighbouring tokens merge into, by pair in ascending order.
+        merged = {
             self.ranks[token[:cut]] * self._width + self.ranks[token[cut:]]: rank
             for token, rank in self.ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         }
+        self._pairs = np.array([*sorted(merged), 1 << 62])
+        self._merged = np.array([*(merged[pair] for pair in self._pairs[:-1].tolist()), -1])
         self._byte_ids = np.full(256, self.gap)
         for token, rank in self.ranks.items():
             if len(token) == 1:
@@ -107,7 +117,7 @@ class MergeReplay:
         inside = np.ones(ends[-1] + 1, dtype=bool)
         inside[0] = inside[ends] = False
         tokens[inside] = self._byte_ids[np.frombuffer(b"".join(split), np.uint8)]
-        tokens = np.array(self._replay(tokens, ends))
+        self._replay(tokens, ends)
         left = np.flatnonzero(tokens != self.gap)
         counts = np.ones(len(words), np.int64)
         counts[whole < 0] = np.diff(np.searchsorted(left, np.concatenate([[0], ends])))
@@ -116,54 +126,68 @@ class MergeReplay:
         out[~merged], out[merged] = whole[whole >= 0], tokens[left]
         return out, counts
 
-    def _replay(self, tokens: np.ndarray, ends: np.ndarray) -> list[int]:
-        """Apply all merges to words that stand between gaps."""
-        merged, width, gap = self._merged, self._width, self.gap
-        index = self._first_index(tokens)
-        due = list(index)
-        heapify(due)
-        token = tokens.tolist()
-        after = list(range(1, len(token) + 1))
-        before = list(range(-1, len(token) - 1))
+    def _rank(self, first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:
+        """The token that each pair of tokens merges into, or -1."""
+        pair = first * self._width + second
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], -1)
+
+    def _replay(self, token: np.ndarray, ends: np.ndarray) -> None:
+        """Apply all merges, in place, to words whose tokens stand between gaps.
+
+        ``ends`` holds the gap after each word. A merge at one place can bring up a
+        pair of lower rank, which then goes first in this word. The word's later
+        places of the current rank wait until the rank's turn comes again.
+        """
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        index: dict[int, list[np.ndarray]] = {}
+        due: list[int] = []
+
+        def enter(ranks: np.ndarray, places: np.ndarray) -> None:
+            known = np.flatnonzero(ranks >= 0)
+            known = known[np.argsort(ranks[known], kind="stable")]
+            ranks, places = ranks[known], places[known]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            for rank, start, stop in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
+                if rank not in index:
+                    index[rank] = []
+                    heappush(due, rank)
+                index[rank].append(places[start:stop])
+
+        enter(self._rank(token[:-1], token[1:]), np.arange(len(token) - 1))
         while due:
             rank = heappop(due)
-            places = index.pop(rank)
-            places.sort()
-            waits = 0
-            for at in places:
-                if at < waits:
-                    # A merge of lower rank has come up in this word and goes first.
-                    if rank not in index:
-                        index[rank] = []
-                        heappush(due, rank)
-                    index[rank].append(at)
-                    continue
+            places = np.sort(np.concatenate(index.pop(rank)))
+            places = places[np.diff(places, prepend=-1) > 0]
+            places = places[self._rank(token[places], token[after[places]]) == rank]
+            if len(places) == 0:
+                continue
+            at = places
+            touching = at[1:] == after[at[:-1]]
+            if touching.any():
+                # Of places that share a token, the first, third, fifth ... merge.
+                opens = np.flatnonzero(np.concatenate([[True], ~touching]))
+                at = at[(np.arange(len(at)) - np.repeat(opens, np.diff(np.append(opens, len(at))))) % 2 == 0]
+            following = after[at]
+            left = token[before[at]]
+            left[1:][before[at[1:]] == following[:-1]] = rank
+            wider, longer = self._rank(left, rank), self._rank(rank, token[after[following]])
+            early = ((wider >= 0) & (wider < rank)) | ((longer >= 0) & (longer < rank))
+            if early.any():
+                limit = np.full(len(ends), len(token))
+                np.minimum.at(limit, np.searchsorted(ends, at[early]), at[early])
+                waiting = places[places > limit[np.searchsorted(ends, places)]]
+                enter(np.full(len(waiting), rank), waiting)
+                at = at[at <= limit[np.searchsorted(ends, at)]]
                 following = after[at]
-                if merged.get(token[at] * width + token[following]) != rank:
-                    continue
-                token[at], token[following] = rank, gap
-                right = after[at] = after[following]
-                before[right], left = at, before[at]
-                for place, pair in ((left, token[left] * width + rank), (at, rank * width + token[right])):
-                    new = merged.get(pair)
-                    if new is None:
-                        continue
-                    if new not in index:
-                        index[new] = []
-                        heappush(due, new)
-                    index[new].append(place)
-                    if new < rank:
-                        waits = int(ends[np.searchsorted(ends, at)])
-        return token
-
-    def _first_index(self, tokens: np.ndarray) -> dict[int, list[int]]:
-        """Positions of every pair of neighbouring single bytes, by the rank of its merge."""
-        pairs, which = np.unique(tokens[:-1] * self._width + tokens[1:], return_inverse=True)
-        rank = np.array([self._merged.get(p, -1) for p in pairs.tolist()])[which]
-        at = np.flatnonzero(rank >= 0)
-        at = at[np.argsort(rank[at], kind="stable")]
-        found, start = np.unique(rank[at], return_index=True)
-        return dict(zip(found.tolist(), map(np.ndarray.tolist, np.split(at, start[1:]))))
+            token[at], token[following] = rank, self.gap
+            right = after[at] = after[following]
+            before[right] = at
+            left = before[at]
+            enter(
+                np.concatenate([self._rank(token[left], token[at]), self._rank(token[at], token[right])]),
+                np.concatenate([left, at]),
+            )
 
 
 class WordEncoder:
@@ -220,6 +244,32 @@ def _vocabulary(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    for batch, _ in text_slices(batches, max_bytes=REPLAY_BYTES):
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        ids, counts = word_encoder(path).encode(texts)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(ids))],
+            names=["doc_id", "ids"],
+        )
+
+
+def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    pool, begin, length = token_bytes(path)
+    for batch in batches:
+        lists = batch.column("ids")
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        reached = np.concatenate([[0], np.cumsum(length[ids])])
+        offsets = reached[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        data = gather(pool, begin[ids], length[ids])
+        texts = pa.BinaryArray.from_buffers(
+            pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        )
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, texts], names=["doc_id", "ids", "decoded"])
+
+
 def encoded(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """The token ids of every text: doc_id, ids.
 
@@ -230,48 +280,25 @@ def encoded(docs: DataFrame, folder: str | None = None) -> DataFrame:
     task that does so needs about 50 times its size in memory.
     """
     path = _vocabulary(folder)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _ in text_slices(batches, max_bytes=REPLAY_BYTES):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, counts = word_encoder(path).encode(texts)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(ids))],
-                names=["doc_id", "ids"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encode(batches, path), "doc_id long, ids array<int>")
 
 
 def decoded(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """The bytes that token ids stand for: doc_id, ids, decoded. Null ids give no bytes."""
     path = _vocabulary(folder)
+    return rows.select("doc_id", "ids").mapInArrow(lambda batches: _decode(batches, path), DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, begin, length = token_bytes(path)
-        for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            reached = np.concatenate([[0], np.cumsum(length[ids])])
-            offsets = reached[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
-            data = gather(pool, begin[ids], length[ids])
-            texts = pa.BinaryArray.from_buffers(
-                pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists, texts], names=["doc_id", "ids", "decoded"]
-            )
 
-    return rows.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def encoded_and_decoded(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``decoded(encoded(docs))`` in one pass through Python."""
+    path = _vocabulary(folder)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decode(_encode(batches, path), path), DECODED)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Encode every text of ``documents``, decode the ids again, and give digests of both."""
-    there = encoded(read_table(spark, tables_dir, "documents"), folder)
     written = F.concat_ws(",", F.transform("ids", lambda i: i.cast("string")))
-    return decoded(there, folder).select(
+    return encoded_and_decoded(read_table(spark, tables_dir, "documents"), folder).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(written, 256).alias("ids_sha256"),

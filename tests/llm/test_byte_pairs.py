@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from airledger.llm.byte_pairs import VOCABULARY, decoded, encoded
+from airledger.llm.byte_pairs import VOCABULARY, decoded, encoded, encoded_and_decoded
 from airledger.llm.tokenizing import SPLIT
 
 
@@ -42,6 +42,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, encoding):
     for doc_id, text, *_ in rows:
         assert got[doc_id].ids == encoding.encode_ordinary(text or "")
         assert bytes(got[doc_id].decoded) == (text or "").encode()
+    assert {r.doc_id: r for r in encoded_and_decoded(docs).collect()} == got
 
 
 def test_empty_table_and_null_ids(spark):
