@@ -92,7 +92,9 @@ def single_series(
     )
 
 
-def write_report(spark: SparkSession, rows: DataFrame, path: str, report_date: dt.date) -> None:
+def write_report(
+    spark: SparkSession, rows: DataFrame, path: str, report_date: dt.date, storage: str = "parquet"
+) -> None:
     """Write report rows under their report date, replacing only that date's output."""
     (
         rows.withColumn("report_date", F.lit(report_date.isoformat()))
@@ -102,26 +104,28 @@ def write_report(spark: SparkSession, rows: DataFrame, path: str, report_date: d
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
-        .parquet(path)
+        .format(storage)
+        .save(path)
     )
 
 
-def read_report(spark: SparkSession, path: str, report_date: dt.date) -> DataFrame:
+def read_report(spark: SparkSession, path: str, report_date: dt.date, storage: str = "parquet") -> DataFrame:
     """The report rows written under ``report_date``."""
     return (
         spark.read.schema(REPORT)
-        .parquet(path)
+        .format(storage)
+        .load(path)
         .filter(F.col("report_date") == report_date.isoformat())
     )
 
 
 def publish_report(
-    spark: SparkSession, daily: DataFrame, path: str, report_date: dt.date
+    spark: SparkSession, daily: DataFrame, path: str, report_date: dt.date, storage: str = "parquet"
 ) -> DataFrame:
     """Build the report rows of a daily table, write them, and read them back in order."""
-    write_report(spark, rep.report_rows(daily), path, report_date)
+    write_report(spark, rep.report_rows(daily), path, report_date, storage)
     return (
-        read_report(spark, path, report_date)
+        read_report(spark, path, report_date, storage)
         .orderBy(*rep.report_order())
         .select(*[f.name for f in REPORT.fields if f.name != "report_date"])
     )

@@ -1,7 +1,7 @@
-"""Keyed Parquet tables with upsert.
+"""Keyed tables of files with upsert.
 
-Parquet has no MERGE, so an upsert is expressed with DataFrames: read the
-stored partitions that the batch touches, union them with the batch, keep one
+Files (Parquet by default, or another format of Spark such as ORC) have no
+MERGE, so an upsert is expressed with DataFrames: read the stored partitions that the batch touches, union them with the batch, keep one
 row per key with a window, and write the result back with dynamic partition
 overwrite, which replaces exactly the partitions present in the output and
 leaves every other partition untouched. Tables are partitioned by a day that
@@ -18,7 +18,7 @@ loss is harmless: tasks write to staging files and are retried).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +35,7 @@ BUCKET = "bucket"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with a primary key, partitioned by day (and optionally bucket).
+    """A table of files with a primary key, partitioned by day (and optionally bucket).
 
     With ``buckets`` > 1 each day is split further by a hash of ``bucket_by``
     (a key column), so a batch that touches few stations of a day rewrites only
@@ -57,6 +57,9 @@ class KeyedTable:
     bucket_by: str = "station_id"
     # Name of the partition column that ``day_of`` fills.
     partition: str = PARTITION
+    # Spark's name of the storage format, and its read and write options.
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -82,7 +85,7 @@ class KeyedTable:
 
         ``parts`` holds days (every bucket of them), or (day, bucket) pairs.
         """
-        df = spark.read.schema(self.read_schema()).parquet(self.path)
+        df = spark.read.format(self.format).options(**self.options).schema(self.read_schema()).load(self.path)
         if parts is None:
             return df
         parts = list(parts)
@@ -174,7 +177,7 @@ class KeyedTable:
         stored = [f for f in self.read_schema().fields if f.name not in self.partition_columns]
         folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_columns, part))
         nothing = spark.createDataFrame([], T.StructType(stored))
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        nothing.write.format(self.format).options(**self.options).mode("overwrite").save(f"{self.path}/{folder}")
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
         df = self._with_partition(df).select(*self.read_schema().fieldNames())
@@ -191,10 +194,10 @@ class KeyedTable:
         df = df.sortWithinPartitions(
             *self.partition_columns, *self.cluster, *[F.col(c).desc() for c in self.cluster_desc]
         )
-        writer = df.write.mode(mode).partitionBy(*self.partition_columns)
+        writer = df.write.format(self.format).options(**self.options).mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer.partitionBy(*self.partition_columns).save(self.path)
 
 
 def _writer_count(spark: SparkSession) -> int:

@@ -23,6 +23,7 @@ TABLES = [
     "landed_readings",
     "stored_daily",
     "backlog_pages",
+    "catalog_pages",
 ]
 
 

@@ -18,14 +18,14 @@ def fetch(station_id: str, start: dt.datetime, page: int, limit: int) -> list[di
     chunk = times[(page - 1) * limit : page * limit]
     return [
         {
-            "value": f"{i}.5",
+            "value": f"{(t - START) // dt.timedelta(hours=1)}.5",
             "parameter": {"name": "pm10", "units": "ug"},
             "period": {
                 "datetime_from": {"utc": t.strftime("%Y-%m-%dT%H:%M:%SZ"), "local": None},
                 "datetime_to": None,
             },
         }
-        for i, t in enumerate(chunk)
+        for t in chunk
     ]
 
 
