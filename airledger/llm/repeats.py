@@ -1,7 +1,8 @@
 """Remove long byte strings that occur more than once in a corpus, by suffix order.
 
-Suffixes are ranked by their first 200 bytes. Those of one rank match each
-other, and the one at the smallest position is the first occurrence.
+Suffixes are sorted by their first 200 bytes. For each, the previous and next
+smaller positions in that order give the longest match with an earlier one; at
+200 bytes or more it is a repeat.
 Sorting every suffix of a corpus would move each byte hundreds of times, so
 the corpus is first divided such that no match is lost: every 200-byte window
 belongs to the smallest hash among its 48-byte strings, and equal windows to
@@ -165,14 +166,29 @@ def suffix_classes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return _ranks(rank[starts], rank[starts + 72], rank[starts + MATCH_BYTES - 72])
 
 
+def previous_matches(rank: np.ndarray) -> np.ndarray:
+    """For each suffix the nearest earlier one that shares its first 200 bytes, or -1.
+
+    This is the array of longest previous factors, cut at 200 bytes. The longest
+    earlier match of a suffix is with the nearest smaller position before or after
+    it in suffix order. Suffixes of one rank stand in order of position, so the
+    smaller position after one has another rank, and the one before it has the
+    same rank exactly if there is a match of 200 bytes.
+    """
+    order = np.argsort(rank, kind="stable")
+    previous = np.full(len(rank), -1)
+    same = rank[order[1:]] == rank[order[:-1]]
+    previous[order[1:][same]] = order[:-1][same]
+    return previous
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray, keep_first: bool) -> np.ndarray:
     """Which starts (ascending) have a 200-byte match at another start, or an earlier one."""
-    rank = suffix_classes(data, starts)
-    if keep_first:
-        earliest = np.full(int(rank.max()) + 1, len(rank))
-        np.minimum.at(earliest, rank.astype(np.int64), np.arange(len(rank)))
-        return earliest[rank.astype(np.int64)] < np.arange(len(rank))
-    return np.bincount(rank.astype(np.int64))[rank.astype(np.int64)] > 1
+    previous = previous_matches(suffix_classes(data, starts))
+    found = previous >= 0
+    if not keep_first:
+        found[previous[found]] = True
+    return found
 
 
 def _matches(keep_first: bool):
@@ -256,6 +272,10 @@ def repeated_ranges(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     listed = listed.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).agg(
         F.collect_list("key").alias("keys")
     )
+    # One of several equal texts stands for all of them; the others are repeated as a whole.
+    copies = stored(copied_texts(docs), "copied-texts")
+    later_copies = copies.filter("doc_id > first").select("doc_id", "version").distinct()
+    listed = listed.join(later_copies, _same_text(later_copies), "left_anti")
     texts = docs.join(listed, _same_text(docs)).select("doc_id", "version", "text", "keys")
     # Both uses below read the one shuffle of the texts.
     slices = texts.mapInArrow(
@@ -276,6 +296,8 @@ def repeated_ranges(docs: DataFrame, keep_first: bool = False) -> DataFrame:
         (F.col("start") + F.col("from")).alias("from"),
         (F.col("start") + F.col("to")).alias("to"),
     )
+    copies = copies.filter("doc_id > first") if keep_first else copies
+    ranges = ranges.union(copies.select("doc_id", "version", F.lit(0), F.col("bytes") - MATCH_BYTES + 1))
     if not keep_first:
         return ranges
     # Every copy of a slice but the first is a later copy as a whole.
@@ -285,6 +307,14 @@ def repeated_ranges(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     return ranges.union(later.select("doc_id", "version", F.col("start").alias("from"), whole.alias("to")))
 
 
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text occurs again: doc_id, version, bytes, and the smallest id of that text."""
+    marks = docs.select("doc_id", "version", F.xxhash64("text").alias("digest"), F.octet_length("text").alias("bytes"))
+    text = ["digest", "version", "bytes"]
+    several = marks.groupBy(*text).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return marks.join(several, text).select("doc_id", "version", "bytes", "first")
+
+
 def _same_text(docs: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(F.col("of")) & (docs["version"] == F.col("of_version"))
 
