@@ -35,6 +35,9 @@ from airledger.session import maybe_broadcast, read_table
 MIN_AGREEING = 3
 # They must also be this share of the host's pages with such a block: outside and inside of article elements.
 MIN_SHARE, MIN_SHARE_IN_MAIN = 0.1, 0.5
+# A task aligns about this many wrappers of one host.
+MERGED_AT_ONCE = 16
+FIXED = "array<struct<path:string,text:bigint,pages:bigint>>"
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -56,6 +59,18 @@ STATE_ENDS = frozenset("open closed enabled disabled".split())
 # With one of these words, a header class marks the head of an article, not of the site.
 ENTRY_WORDS = frozenset("article entry post story".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
+# Elements that hold a whole page or article whatever their classes say.
+WHOLE_ELEMENTS = frozenset("html body main article".split())
+# Elements that some sites wrap around everything.
+LAYOUT_ELEMENTS = frozenset("form div section fieldset table".split())
+COMMENT_WORDS = frozenset("comment comments replies respond".split())
+# Words that only say what kind of container a class stands for.
+CONTAINER_WORDS = frozenset(
+    "area articles author bar block blocks body bottom box buttons container content footer form global grid group "
+    "header inner items left links list main outer page pages panel post posts primary right row secondary section "
+    "signup site slot stories text thread title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h2 h3 h4 h5 h6 dt".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -66,6 +81,7 @@ TOKEN = re.compile(
 )
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
+TITLED = re.compile(r">(?:h1|article|main)(?![a-z0-9])")
 
 Block = tuple[str, str]
 
@@ -111,28 +127,64 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def _label_words(labels: str) -> set[str]:
-    """The words of class names and the like that tell what an element holds."""
+    """The class names and the like that tell what an element holds, each as one of ``SIDE_WORDS``.
+
+    A name counts only as a whole: each of its words marks side matter or a
+    container, so that related-posts does and share-price-news doesn't.
+    """
     found: set[str] = set()
     for label in labels.lower().split():
         words = WORDS.findall(label)
         if len(words) > 1 and (words[0] in STATE_STARTS or words[-1] in STATE_ENDS):
             continue
-        found.update(w for w in words if w != "header" or not ENTRY_WORDS.intersection(words))
+        marks = SIDE_WORDS.intersection(words)
+        if marks and all(w in marks or w in CONTAINER_WORDS for w in words):
+            found.update(w for w in marks if w != "header" or not ENTRY_WORDS.intersection(words))
+        found.update(w for w in words if w == "main")
     return found
 
 
 @lru_cache(maxsize=100_000)
-def _is_side(path: str) -> bool:
-    inside_main = False
+def _side_marks(path: str) -> tuple[tuple[str, bool], ...]:
+    """The elements that make a path side matter, each as its own path, and whether its bulk may excuse it."""
+    found, inside_main, until = [], False, ""
     for element in path.split(">"):
+        until = f"{until}>{element}" if until else element
         name, *words = element.split(".")
-        if name in SIDE_ELEMENTS or (name == "header" and not inside_main):
-            return True
+        marks = SIDE_WORDS.intersection(words) - ({"header"} if inside_main else set())
+        if name in WHOLE_ELEMENTS:
+            # Blog software writes an article's topics among its classes; only reader comments are told by them.
+            marks = marks & COMMENT_WORDS if name == "article" else set()
+        if name in SIDE_ELEMENTS or (name == "header" and not inside_main) or marks:
+            found.append((until, name in LAYOUT_ELEMENTS and not marks & COMMENT_WORDS))
         inside_main |= name in MAIN_ELEMENTS
-        marks = SIDE_WORDS.intersection(words)
-        if name not in ("html", "body") and (marks - {"header"} if inside_main else marks):
-            return True
-    return False
+    return tuple(found)
+
+
+def side_paths(blocks: list[Block]) -> set[str]:
+    """The paths of a page's side matter.
+
+    A form or a plain container with the page's title or article and most of its
+    text, reader comments aside, is its layout and no side matter.
+    """
+    marked = {path: _side_marks(path) for path, _ in blocks}
+    if not any(marked.values()):
+        return set()
+    total, held, titled = 0, {}, set()
+    for path, text in blocks:
+        marks = marked[path]
+        if any(not excusable for _, excusable in marks):
+            continue
+        total += len(text)
+        for until, _ in marks:
+            held[until] = held.get(until, 0) + len(text)
+            if TITLED.search(path, len(until)):
+                titled.add(until)
+    return {
+        path
+        for path, marks in marked.items()
+        if any(not excusable or until not in titled or 2 * held[until] <= total for until, excusable in marks)
+    }
 
 
 def _in_main(path: str) -> bool:
@@ -225,11 +277,11 @@ def infer_wrapper(pages: list[list[dict]]) -> list[dict]:
 
 
 def content_slots(wrapper: list[dict], paths: set[str]) -> dict[str, set[int]]:
-    """The wrapper's blocks that can hold main text on a page with these paths.
+    """The wrapper's blocks that can hold main text, of these paths of a page without its side matter.
 
-    Each path that is no side matter comes with the fixed texts to leave out.
+    Each path comes with the fixed texts to leave out.
     """
-    there = [b for b in wrapper if b["path"] in paths and not _is_side(b["path"])]
+    there = [b for b in wrapper if b["path"] in paths]
     slots: dict[str, set[int]] = {b["path"]: set() for b in there}
     for block in there:
         if block["text"] and block["pages"] >= MIN_AGREEING:
@@ -245,9 +297,20 @@ def main_text(html: str, wrapper: list[dict]) -> str:
     blocks = text_blocks(html)
     known = {b["path"] for b in wrapper}
     own = [b for b in page_pattern(blocks) if b["path"] not in known]
-    slots = content_slots(wrapper + own, {path for path, _ in blocks})
-    filled = [(p, t) for p, t in blocks if p in slots and _mark(t) not in slots[p]]
-    return "\n\n".join(text for _, text in _main_part(filled))
+    slots = content_slots(wrapper + own, {path for path, _ in blocks} - side_paths(blocks))
+    filled: list[Block] = []
+    follows = False
+    for path, text in reversed(blocks):
+        if path not in slots:
+            continue
+        heads = _in_main(path) and path.rpartition(">")[2].partition(".")[0] in HEADINGS
+        # Articles of one host share subheadings; such a heading stays if what it heads does.
+        if _mark(text) not in slots[path] or (heads and follows):
+            filled.append((path, text))
+            follows = True
+        elif not heads:
+            follows = False
+    return "\n\n".join(text for _, text in _main_part(filled[::-1]))
 
 
 def _mark(text: str) -> int:
@@ -265,7 +328,8 @@ def _said_with(blocks: list[Block]) -> Iterator[tuple[str, int | None, int]]:
 
     The story is the longest other text, so copies of an article tell of one story.
     """
-    plain = {(path, text) for path, text in blocks if not _is_side(path)}
+    side = side_paths(blocks)
+    plain = {(path, text) for path, text in blocks if path not in side}
     longest = nlargest(2, {text for _, text in plain}, key=lambda text: (len(text), text))
     stories = [*map(_mark, longest), 0]
     for path, text in plain:
@@ -327,8 +391,17 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     fixed = counts.filter((F.col("pages") >= MIN_AGREEING) & F.col("text").isNotNull()).join(every, ["host", "path"])
     fixed = fixed.filter(F.col("pages") >= share * F.col("of")).groupBy("host")
     fixed = fixed.agg(F.sort_array(F.collect_list(F.struct("path", "text", "pages"))).alias("fixed"))
-    parts = scanned.filter("wrapper is not null").groupBy("host")
-    parts = parts.agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
+    parts = scanned.filter("wrapper is not null").select("host", "wrapper").distinct()
+    while True:
+        most = parts.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        if most <= MERGED_AT_ONCE:
+            break
+        # Wrappers of a large host are merged group by group, then those of the groups.
+        group = F.pmod(F.xxhash64("wrapper"), F.lit(-(-2 * most // MERGED_AT_ONCE)))
+        groups = parts.groupBy("host", group.alias("group")).agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
+        groups = groups.select("host", "wrappers", F.lit(None).cast(FIXED).alias("fixed"))
+        parts = stored(groups.mapInArrow(_merged, "host string, wrapper string").distinct(), "merged-wrappers")
+    parts = parts.groupBy("host").agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
     return stored(parts.join(fixed, "host", "left").mapInArrow(_merged, "host string, wrapper string"), "wrappers")
 
 

@@ -274,6 +274,12 @@ def test_main_text_leaves_out_everything_around_the_article():
         "<article><div class='header'><h1>Title</h1></div><p>Story</article>",
         "<div class='header'>Site</div><div><div class='post-header'><h1>Title</h1></div><p>Story</div>",
         "<article><h1>Title</h1><p>Story<div class='sidebar menu'>Menu</div><div class='comments'>First!</div></article>",
+        # An article's topics, a form around the page, and names that only contain a side word.
+        "<article class='post category-social tag-cookies'><h1>Title</h1><p>Story</article>",
+        "<form action='/'><nav>A menu</nav><div><h1>Title</h1><p>Story</div><footer>Us</footer></form>",
+        "<div class='share-price-news'><h1>Title</h1><p>Story</div><div class='related-posts'>More</div>",
+        "<div class='social'><h1>Title</h1><p>Story</div><article class='comment-body'><p>I was here first!</article>",
+        "<div><h1>Title</h1><p>Story</div><div class='cookie-notice'>A long text about cookies and more.</div>",
     ],
 )
 def test_class_names_of_state_and_layout_hide_no_article(page):
@@ -296,6 +302,21 @@ def test_wrapper_separates_fixed_text_from_slots():
     assert html.main_text(pages[0], wrapper) == "Story 0\n\nMore 0"
 
 
+def test_subheadings_that_articles_share_stay(spark):
+    # Made-up recipes with the same subheadings, and a box that every article of the host ends with.
+    def page(i: int) -> str:
+        box = "<h3>Our letter</h3><p>Read it every day.</p>"
+        return f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p><h2>Method</h2><p>Stir it {i} times, then let it rest.</p>{box}</article>"
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(1, 60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(30)
+    for row in html.extract_main_text(pages).collect():
+        i = row.page_id
+        assert row.text == f"Dish {i}\n\nIngredients\n\n{i} eggs\n\nMethod\n\nStir it {i} times, then let it rest."
+    # The wrapper tells the box from the article.
+    assert html.main_text(page(1), []).endswith("Read it every day.")
+
+
 def test_fixed_text_is_learned_from_all_pages_of_a_host(spark):
     # Made-up pages: a notice on every fifth, a rare layout with a line of its own, and copies of one article.
     def page(i: int) -> str:
