@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.tables import stored
+from airledger.llm.tables import stored, unused_names
 from airledger.session import maybe_broadcast, read_table
 
 # A line feed before a line that is not blank.
@@ -118,16 +118,13 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("passage").alias("passages"))
 
 
-def _cleaned(docs: DataFrame) -> DataFrame:
-    """The documents with ``_removed`` (passages) attached."""
+def _cleaned(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with the passages to remove attached, and the name of that column."""
+    of, text_hash, removed = unused_names(docs, "of", "text_hash", "removed")
     listed = stored(repeated_chunks(docs.select("doc_id", "text")), "removed-lines")
-    listed = maybe_broadcast(
-        listed.select(
-            F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("passages").alias("_removed")
-        )
-    )
-    same = docs["doc_id"].eqNullSafe(listed["_of"]) & (F.xxhash64(docs["text"]) == listed["_hash"])
-    return docs.join(listed, same, "left").drop("_of", "_hash")
+    listed = maybe_broadcast(listed.toDF(of, text_hash, removed))
+    same = docs["doc_id"].eqNullSafe(listed[of]) & (F.xxhash64(docs["text"]) == listed[text_hash])
+    return docs.join(listed, same, "left").drop(of, text_hash), removed
 
 
 def _remaining(text: Column, removed: Column) -> Column:
@@ -149,16 +146,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     empty texts stay as they are. Rows that repeat both id and text count as
     one document.
     """
-    cleaned = _cleaned(docs).withColumn("text", _remaining(F.col("text"), F.col("_removed")))
-    left = F.col("_removed").isNull() | F.col("text").rlike(r"\S")
+    cleaned, removed = _cleaned(docs)
+    cleaned = cleaned.withColumn("text", _remaining(F.col("text"), F.col(removed)))
+    left = F.col(removed).isNull() | F.col("text").rlike(r"\S")
     return cleaned.filter(left).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of ``documents`` with its remaining text and the number of removed passages."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return _cleaned(docs).select(
+    cleaned, removed = _cleaned(docs)
+    return cleaned.select(
         "doc_id",
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed_chunks"),
-        _remaining(F.col("text"), F.col("_removed")).alias("text"),
+        F.coalesce(F.size(removed), F.lit(0)).alias("n_removed_chunks"),
+        _remaining(F.col("text"), F.col(removed)).alias("text"),
     )

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.tables import stored
+from airledger.llm.tables import stored, unused_names
 from airledger.session import maybe_broadcast, read_table
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -116,6 +116,8 @@ def mix_documents(
             F.col("source").cast("string").alias("source"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64(F.lit(seed), "doc_id").alias("turn"),
+            # Tells rows apart that repeat an id; the written table keeps it.
+            F.monotonically_increasing_id().alias("row"),
         ),
         "mix-sizes",
     )
@@ -135,11 +137,11 @@ def mix_documents(
         .drop("of_source", "before"),
         "mix-queue",
     )
-    taken = taken.join(_moved_up(taken, max_repeats), "doc_id", "left").withColumn(
+    taken = taken.join(_moved_up(taken, max_repeats), "row", "left").withColumn(
         "copies", F.col("copies") + F.coalesce("extra", F.lit(0))
     )
     taken = stored(taken.drop("extra"), "mix-queue")
-    return taken.join(_fillers(taken, max_repeats), "doc_id", "left").select(
+    return taken.join(_fillers(taken, max_repeats), "row", "left").select(
         "doc_id",
         "size",
         "source_size",
@@ -163,9 +165,9 @@ def _free(taken: DataFrame, max_repeats: int) -> DataFrame:
 def _moved_up(taken: DataFrame, max_repeats: int) -> DataFrame:
     """Documents that queue on for what a document too long has left over."""
     short = _free(taken, max_repeats).filter(F.col("size") <= F.col("gap"))
-    queued = queue_positions(short.select("source", "turn", "doc_id", "size", "gap"))
+    queued = queue_positions(short.select("source", "turn", "doc_id", "size", "gap", "row"))
     fitting = queued.filter(F.col("before") + F.col("size") <= F.col("gap"))
-    return fitting.select("doc_id", F.lit(1).alias("extra")).distinct()
+    return fitting.select("row", F.lit(1).alias("extra"))
 
 
 def _fillers(taken: DataFrame, max_repeats: int) -> DataFrame:
@@ -175,9 +177,9 @@ def _fillers(taken: DataFrame, max_repeats: int) -> DataFrame:
         _free(taken, max_repeats)
         .filter(miss < F.col("gap"))
         .groupBy("source")
-        .agg(F.min_by("doc_id", F.struct(miss, "turn", "doc_id")).alias("doc_id"))
+        .agg(F.min_by("row", F.struct(miss, "turn", "doc_id", "row")).alias("row"))
     )
-    return best.select("doc_id", F.lit(1).alias("extra")).distinct()
+    return best.select("row", F.lit(1).alias("extra"))
 
 
 def mixed_stream(docs: DataFrame, **options) -> DataFrame:
@@ -192,14 +194,15 @@ def mixed_stream(docs: DataFrame, **options) -> DataFrame:
         F.min("finish").alias("finish"),
         F.first(F.col("source_size") / F.col("target")).alias("lap"),
     )
+    mixed_id, mixed_finish = unused_names(docs, "mixed_id", "mixed_finish")
     plan = plan.withColumn("lap_number", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).select(
-        F.col("doc_id").alias("_mixed_id"),
-        (F.col("finish") + F.col("lap_number") * F.col("lap")).alias("_mixed_finish"),
+        F.col("doc_id").alias(mixed_id),
+        (F.col("finish") + F.col("lap_number") * F.col("lap")).alias(mixed_finish),
     )
     columns = [docs[f"`{c}`"] for c in docs.columns]
     return (
-        docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_mixed_id")))
-        .orderBy("_mixed_finish", "_mixed_id")
+        docs.join(plan, docs["doc_id"].eqNullSafe(F.col(mixed_id)))
+        .orderBy(mixed_finish, mixed_id)
         .select(*columns)
     )
 

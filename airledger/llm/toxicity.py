@@ -29,7 +29,8 @@ TOXIC_PROBABILITY = 0.5
 # Word beginnings used as features, in bytes.
 STEMS = (4, 5, 6)
 # Evidence a feature needs: toxic documents holding it times the log of its odds ratio.
-MIN_EVIDENCE = 15.0
+# Which of these limits is used is decided on a fifth of the sample that is not fitted on.
+EVIDENCE_LIMITS = (15.0, 11.0, 8.0)
 MAX_FEATURES = 20_000
 
 # Bytes between words: ASCII other than letters and digits.
@@ -96,7 +97,7 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def marker_features(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def marker_features(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, limit: float) -> np.ndarray:
     """Features found much more often in toxic than in clean documents, sorted by hash.
 
     ``owner`` and ``hashes`` are the distinct (document, feature) pairs of the sample.
@@ -107,7 +108,7 @@ def marker_features(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) ->
     ratio = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((1 - toxic).sum(), 1))
     evidence = bad * np.log(np.maximum(ratio, 1e-9))
     best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    return np.sort(known[best[evidence[best] >= MIN_EVIDENCE]])
+    return np.sort(known[best[evidence[best] >= limit]])
 
 
 def grades_of(toxic: np.ndarray, markers: np.ndarray, grades: int = GRADES) -> np.ndarray:
@@ -149,6 +150,41 @@ def fit_ordinal(
     return weights, thresholds
 
 
+def _fitted(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, limit: float) -> SeverityModel:
+    """The model of a sample, given its distinct (document, feature) pairs in order of document."""
+    features = marker_features(owner, hashes, toxic, limit) if 0 < toxic.sum() < len(toxic) else hashes[:0]
+    if len(features) == 0:
+        return SeverityModel(features, np.zeros(0), np.full(1, 35.0))
+    at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+    found = features[at] == hashes
+    at = at[found]
+    starts = np.searchsorted(owner[found], np.arange(len(toxic) + 1))
+    grade = grades_of(toxic, np.diff(starts))
+    weights, thresholds = fit_ordinal(Rows(at, np.ones(len(at)), starts), grade, len(features))
+    return SeverityModel(features, weights, thresholds)
+
+
+def evidence_limit(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> float:
+    """The limit whose model tells best which documents of every fifth, left out of it, are toxic."""
+    held = np.arange(len(toxic)) % 5 == 4
+    if not 0 < toxic[held].sum() < held.sum():
+        return EVIDENCE_LIMITS[0]
+    inside, outside = ~held[owner], held[owner]
+    number = np.cumsum(~held) - 1
+    losses = []
+    for limit in EVIDENCE_LIMITS:
+        model = _fitted(number[owner[inside]], hashes[inside], toxic[~held], limit)
+        score = np.zeros(len(toxic))
+        if len(model.features):
+            at = np.minimum(np.searchsorted(model.features, hashes[outside]), len(model.features) - 1)
+            known = model.features[at] == hashes[outside]
+            np.add.at(score, owner[outside][known], model.weights[at[known]])
+        said = sigmoid(score[held] - model.thresholds[0])
+        right = np.where(toxic[held] > 0, said, 1 - said)
+        losses.append(-np.log(np.maximum(right, 1e-3)).sum())
+    return EVIDENCE_LIMITS[int(np.argmin(losses))]
+
+
 def fit_severity(
     docs: DataFrame, labels: DataFrame, at_most: tuple[int, int] = SAMPLE_SIZES
 ) -> SeverityModel:
@@ -156,27 +192,17 @@ def fit_severity(
 
     At most ``at_most`` clean and toxic documents are used, so what reaches the
     driver is bounded. Without documents of both classes nothing is toxic.
+    Labels have no grades, so severity is relative: toxic documents of the
+    sample are graded by how many toxic features they hold.
     """
     sample = labelled_sample(docs, labels, "toxic", at_most)
     table = sample.mapInArrow(_sample_features, "doc_id long, label int, words array<long>").toArrow()
     table = table.combine_chunks().sort_by([("label", "ascending"), ("doc_id", "ascending")])
     toxic = table["label"].to_numpy().astype(float)
-    nothing = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 35.0))
-    if len(toxic) == 0 or toxic.min() == toxic.max():
-        return nothing
     words = table["words"].combine_chunks()
     owner = np.repeat(np.arange(len(toxic)), words.value_lengths().to_numpy())
     hashes = words.flatten().to_numpy().view(np.uint64)
-    features = marker_features(owner, hashes, toxic)
-    if len(features) == 0:
-        return nothing
-    at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
-    found = features[at] == hashes
-    owner, at = owner[found], at[found]
-    starts = np.searchsorted(owner, np.arange(len(toxic) + 1))
-    grade = grades_of(toxic, np.diff(starts))
-    weights, thresholds = fit_ordinal(Rows(at, np.ones(len(at)), starts), grade, len(features))
-    return SeverityModel(features, weights, thresholds)
+    return _fitted(owner, hashes, toxic, evidence_limit(owner, hashes, toxic))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

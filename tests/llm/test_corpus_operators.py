@@ -167,6 +167,25 @@ def test_mix_reaches_targets_with_whole_documents(docs, rows):
     assert mixed_stream(docs).count() == sum(r.copies for r in mixed)
 
 
+def test_rows_that_repeat_an_id_are_mixed_one_by_one(spark):
+    # Made-up rows: few ids, so that most of them repeat with texts of other sizes.
+    rnd = random.Random(8)
+    rows = [(rnd.randrange(40), "ab"[i % 2], "w " * rnd.randrange(1, 60)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    for seed in range(3):
+        mixed = mix_documents(docs, seed=seed).collect()
+        assert len(mixed) == len(rows)
+        assert all(r.taken in (0, r.size, 2 * r.size) for r in mixed)
+
+
+def test_input_columns_may_share_names_with_added_ones(spark):
+    names = "mixed_id long, _mixed_id long, mixed_finish long, of long, _of long, text_hash long, removed long, _removed long"
+    docs = spark.createDataFrame([(1, "a", "One\nTwo\nThree", *range(8))], f"doc_id long, source string, text string, {names}")
+    for result in (mixed_stream(docs), without_repeated_lines(docs)):
+        assert result.columns == docs.columns
+        assert result.distinct().collect() == docs.collect()
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
 
