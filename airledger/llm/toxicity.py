@@ -24,8 +24,9 @@ from airledger.session import read_table
 SAMPLE_SIZES = (6000, 2000)
 # Grades above clean that labelled toxic documents are spread over.
 GRADES = 3
-# A document is toxic when it more likely than not has a grade above 0.
-TOXIC_PROBABILITY = 0.5
+# A document is toxic when it has a grade above 0 with this probability: a toxic
+# document that stays is taken to do three times the harm of a clean one that goes.
+TOXIC_PROBABILITY = 0.25
 # Word beginnings used as features, in bytes.
 STEMS = (4, 5, 6)
 # Evidence a feature needs: toxic documents holding it times the log of its odds ratio.
