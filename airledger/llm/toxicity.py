@@ -82,20 +82,28 @@ def matches(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.divmod(np.unique(np.concatenate(pairs)), len(features))
 
 
-def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_slices(batches):
-        kinds = list(word_features(texts))
-        owner = np.concatenate([k[0] for k in kinds])
-        hashes = np.concatenate([k[1] for k in kinds])
-        order = np.lexsort((hashes, owner))
-        owner, hashes = owner[order], hashes[order]
-        new = np.ones(len(owner), dtype=bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-        cuts = np.searchsorted(owner[new], np.arange(len(texts) + 1)).astype(np.int32)
-        words = pa.ListArray.from_arrays(cuts, hashes[new].view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), words], names=["doc_id", "label", "words"]
-        )
+def _collected(sample: DataFrame, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The number of distinct features of each document, by id, and their hashes; only ``known`` ones if given."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            kinds = list(word_features(texts))
+            owner = np.concatenate([k[0] for k in kinds])
+            hashes = np.concatenate([k[1] for k in kinds])
+            if known is not None:
+                useful = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+                owner, hashes = owner[useful], hashes[useful]
+            order = np.lexsort((hashes, owner))
+            owner, hashes = owner[order], hashes[order]
+            new = np.ones(len(owner), dtype=bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+            cuts = np.searchsorted(owner[new], np.arange(len(texts) + 1)).astype(np.int32)
+            words = pa.ListArray.from_arrays(cuts, hashes[new].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words], names=["doc_id", "words"])
+
+    table = sample.select("doc_id", "text").mapInArrow(features, "doc_id long, words array<long>").toArrow()
+    words = table.sort_by("doc_id")["words"].combine_chunks()
+    return words.value_lengths().to_numpy(), words.flatten().to_numpy().view(np.uint64)
 
 
 def marker_features(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, limit: float) -> np.ndarray:
@@ -197,12 +205,15 @@ def fit_severity(
     sample are graded by how many toxic features they hold.
     """
     sample = labelled_sample(docs, labels, "toxic", at_most)
-    table = sample.mapInArrow(_sample_features, "doc_id long, label int, words array<long>").toArrow()
-    table = table.combine_chunks().sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    toxic = table["label"].to_numpy().astype(float)
-    words = table["words"].combine_chunks()
-    owner = np.repeat(np.arange(len(toxic)), words.value_lengths().to_numpy())
-    hashes = words.flatten().to_numpy().view(np.uint64)
+    bad, bad_hashes = _collected(sample.filter("label = 1"))
+    known = np.unique(bad_hashes)
+    if len(known) == 0:
+        return _fitted(np.zeros(0, np.int64), known, np.ones(len(bad)), EVIDENCE_LIMITS[0])
+    # Of clean documents only those features matter that toxic ones have too.
+    good, good_hashes = _collected(sample.filter("label = 0"), known)
+    toxic = np.repeat([0.0, 1.0], [len(good), len(bad)])
+    owner = np.repeat(np.arange(len(toxic)), np.concatenate([good, bad]))
+    hashes = np.concatenate([good_hashes, bad_hashes])
     return _fitted(owner, hashes, toxic, evidence_limit(owner, hashes, toxic))
 
 
