@@ -206,9 +206,14 @@ def fit_severity(
     """
     sample = labelled_sample(docs, labels, "toxic", at_most)
     bad, bad_hashes = _collected(sample.filter("label = 1"))
-    known = np.unique(bad_hashes)
+    known, documents = np.unique(bad_hashes, return_counts=True)
+    # A feature of a single toxic document tells nothing about others.
+    known = known[documents > 1]
     if len(known) == 0:
         return _fitted(np.zeros(0, np.int64), known, np.ones(len(bad)), EVIDENCE_LIMITS[0])
+    useful = known[np.minimum(np.searchsorted(known, bad_hashes), len(known) - 1)] == bad_hashes
+    owner = np.repeat(np.arange(len(bad)), bad)[useful]
+    bad, bad_hashes = np.bincount(owner, minlength=len(bad)), bad_hashes[useful]
     # Of clean documents only those features matter that toxic ones have too.
     good, good_hashes = _collected(sample.filter("label = 0"), known)
     toxic = np.repeat([0.0, 1.0], [len(good), len(bad)])
