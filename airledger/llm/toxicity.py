@@ -14,7 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.llm.learning import Rows, labelled_sample, sigmoid
 from airledger.llm.scan import Texts, owners, span_hash, text_slices
@@ -82,28 +85,66 @@ def matches(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.divmod(np.unique(np.concatenate(pairs)), len(features))
 
 
-def _collected(sample: DataFrame, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The number of distinct features of each document, by id, and their hashes; only ``known`` ones if given."""
+def feature_lists(sample: DataFrame) -> DataFrame:
+    """The distinct features of each sampled document (doc_id, label, words), row by row."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             kinds = list(word_features(texts))
             owner = np.concatenate([k[0] for k in kinds])
             hashes = np.concatenate([k[1] for k in kinds])
-            if known is not None:
-                useful = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-                owner, hashes = owner[useful], hashes[useful]
             order = np.lexsort((hashes, owner))
             owner, hashes = owner[order], hashes[order]
             new = np.ones(len(owner), dtype=bool)
             new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
             cuts = np.searchsorted(owner[new], np.arange(len(texts) + 1)).astype(np.int32)
             words = pa.ListArray.from_arrays(cuts, hashes[new].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words], names=["doc_id", "words"])
+            columns = [batch.column("doc_id"), batch.column("label"), words]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "words"])
 
-    table = sample.select("doc_id", "text").mapInArrow(features, "doc_id long, words array<long>").toArrow()
-    words = table.sort_by("doc_id")["words"].combine_chunks()
-    return words.value_lengths().to_numpy(), words.flatten().to_numpy().view(np.uint64)
+    columns = sample.select("doc_id", "label", "text")
+    return columns.mapInArrow(features, "doc_id long, label int, words array<long>")
+
+
+def possible_markers(lists: DataFrame) -> np.ndarray:
+    """Features, sorted by hash, with at least half the least evidence that a marker needs.
+
+    They are counted where the lists are, so only these few reach the driver.
+    """
+    rows, toxic = lists.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < rows:
+        return np.zeros(0, np.uint64)
+    held = lists.select("label", F.explode("words").alias("feature"))
+    counts = held.groupBy("feature").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("all"))
+    ratio = (F.col("bad") / toxic) / ((F.col("all") - F.col("bad") + 0.5) / (rows - toxic))
+    evidence = (F.col("bad") * F.log(ratio)).alias("evidence")
+    # A feature of a single toxic document tells nothing about others.
+    found = counts.filter("bad > 1").select("feature", evidence)
+    found = found.filter(F.col("evidence") >= min(EVIDENCE_LIMITS) / 2)
+    best = found.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES).select("feature").toArrow()
+    return np.sort(best["feature"].to_numpy().view(np.uint64))
+
+
+def held_features(lists: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the ``known`` features the documents hold, in order of their ids.
+
+    Returns the label of every document, and the distinct (document, feature) pairs.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.fill_null(pc.list_value_length(batch.column("words")), 0).to_numpy(zero_copy_only=False)
+            hashes = batch.column("words").flatten().to_numpy().view(np.uint64)
+            useful = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+            cuts = np.concatenate([[0], np.cumsum(useful)])[np.concatenate([[0], np.cumsum(lengths)])]
+            words = pa.ListArray.from_arrays(cuts.astype(np.int32), hashes[useful].view(np.int64))
+            columns = [batch.column("doc_id"), batch.column("label"), words]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "words"])
+
+    table = lists.mapInArrow(keep, lists.schema).toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    words = table["words"].combine_chunks()
+    owner = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+    return table["label"].to_numpy().astype(float), owner, words.flatten().to_numpy().view(np.uint64)
 
 
 def marker_features(owner: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, limit: float) -> np.ndarray:
@@ -204,21 +245,14 @@ def fit_severity(
     Labels have no grades, so severity is relative: toxic documents of the
     sample are graded by how many toxic features they hold.
     """
-    sample = labelled_sample(docs, labels, "toxic", at_most)
-    bad, bad_hashes = _collected(sample.filter("label = 1"))
-    known, documents = np.unique(bad_hashes, return_counts=True)
-    # A feature of a single toxic document tells nothing about others.
-    known = known[documents > 1]
-    if len(known) == 0:
-        return _fitted(np.zeros(0, np.int64), known, np.ones(len(bad)), EVIDENCE_LIMITS[0])
-    useful = known[np.minimum(np.searchsorted(known, bad_hashes), len(known) - 1)] == bad_hashes
-    owner = np.repeat(np.arange(len(bad)), bad)[useful]
-    bad, bad_hashes = np.bincount(owner, minlength=len(bad)), bad_hashes[useful]
-    # Of clean documents only those features matter that toxic ones have too.
-    good, good_hashes = _collected(sample.filter("label = 0"), known)
-    toxic = np.repeat([0.0, 1.0], [len(good), len(bad)])
-    owner = np.repeat(np.arange(len(toxic)), np.concatenate([good, bad]))
-    hashes = np.concatenate([good_hashes, bad_hashes])
+    lists = feature_lists(labelled_sample(docs, labels, "toxic", at_most)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = possible_markers(lists)
+        if len(known) == 0:
+            return _fitted(np.zeros(0, np.int64), known, np.zeros(0), EVIDENCE_LIMITS[0])
+        toxic, owner, hashes = held_features(lists, known)
+    finally:
+        lists.unpersist()
     return _fitted(owner, hashes, toxic, evidence_limit(owner, hashes, toxic))
 
 
