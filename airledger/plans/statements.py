@@ -230,6 +230,16 @@ SELECT page_id, position, station_id, num AS value, record.parameter.units AS un
 FROM ({_CLASSIFIED_RECORDS}) WHERE ok
 """
 
+
+def accepted_records(pages: str) -> str:
+    """The accepted records of a table of pages, with what orders their arrival."""
+    return f"""
+SELECT page_id, position, fetched_at, station_id, num AS value, record.parameter.units AS unit,
+       record.parameter.name AS parameter, ts AS measure_date
+FROM ({_CLASSIFIED_RECORDS.replace('reading_pages', pages)}) WHERE ok
+"""
+
+
 READINGS_REJECTED = f"""
 SELECT page_id, position, station_id, 'rejected' AS reason
 FROM ({_CLASSIFIED_RECORDS}) WHERE NOT ok
