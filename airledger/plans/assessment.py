@@ -107,6 +107,16 @@ FROM means JOIN levels USING (parameter) GROUP BY station_id, parameter, year, g
 """
 
 
+def station_places(catalog: DataFrame) -> DataFrame:
+    """Each station's country and town (null for some), from its latest catalogue row."""
+    latest = catalog.groupBy(F.col("id").cast("string").alias("station_id")).agg(
+        F.max_by(
+            F.struct("country_id", "locality"), F.struct("page", "scanned_at", "country_id", "locality")
+        ).alias("place")
+    )
+    return latest.select("station_id", "place.country_id", F.col("place.locality").alias("town"))
+
+
 def town_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean per town and pollutant, its rank in the country and change on the year before.
 
@@ -114,13 +124,7 @@ def town_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     a town, and daily means that are not finite, are left out.
     """
     use_utc(spark)
-    catalog = read_table(spark, tables_dir, "station_catalog")
-    latest = catalog.groupBy(F.col("id").cast("string").alias("station_id")).agg(
-        F.max_by(
-            F.struct("country_id", "locality"), F.struct("page", "scanned_at", "country_id", "locality")
-        ).alias("place")
-    )
-    towns = latest.select("station_id", "place.country_id", F.col("place.locality").alias("town"))
+    towns = station_places(read_table(spark, tables_dir, "station_catalog"))
     towns = maybe_broadcast(towns.filter(F.col("town").isNotNull()))
 
     mean = F.col("avg_value").cast("double")
