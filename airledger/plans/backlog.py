@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.readings import accepted_readings, classify_records
 from airledger.schemas import MAX_PAGES
-from airledger.session import new_work_folder, read_table, use_utc
+from airledger.session import maybe_broadcast, new_work_folder, read_table, use_utc
 from airledger.sources.pages import FETCH, is_stop_page, page_records
 
 
@@ -33,6 +33,22 @@ def page_passes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
+def with_pass(pages: DataFrame, passes: DataFrame) -> DataFrame:
+    """Add to each usable page the pass that reads it.
+
+    A pass reads a stretch of a fetch's pages, so one row for each stretch is
+    joined where the pages are read, and their records stay in place.
+    """
+    place = F.struct("page", "page_id")
+    stretches = passes.groupBy(*[F.col(c).alias(f"_{c}") for c in FETCH], "pass").agg(
+        F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    inside = F.struct(pages["page"], pages["page_id"]).between(F.col("_first"), F.col("_last"))
+    for column in FETCH:
+        inside &= pages[column] == F.col(f"_{column}")
+    return pages.join(maybe_broadcast(stretches), inside).select(*[pages[c] for c in pages.columns], "pass")
+
+
 def unfinished_fetches(passes: DataFrame) -> DataFrame:
     """Fetches that the first pass leaves unfinished, with the number of pages left."""
     return passes.filter("pass = 1 AND pages_left > 0").select(*FETCH, "pages_left").distinct()
@@ -52,7 +68,7 @@ def ingest_page_cap(
     page_passes(pages, max_pages).write.parquet(f"{path}/passes")
     passes = spark.read.parquet(f"{path}/passes")
     unfinished_fetches(passes).write.parquet(f"{path}/unfinished")
-    read = page_records(pages.join(passes.select("page_id", "pass"), "page_id"), "pass")
+    read = page_records(with_pass(pages, passes), "pass")
     accepted_readings(classify_records(read)).drop("record").write.partitionBy("pass").parquet(f"{path}/readings")
     return passes
 

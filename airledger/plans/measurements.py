@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from airledger import schemas
 from airledger.operators.daily import in_range
 from airledger.operators.keyed import greatest_seq_per_key
 from airledger.session import new_work_folder, read_table, use_utc
+from airledger.sources import fs
 from airledger.sources.tables import KeyedTable, measurements_table
 
 LANDED_COLUMNS = ["seq", *schemas.MEASUREMENT_COLUMNS]
@@ -48,6 +51,27 @@ def station_history(
     )
 
 
+def stored_history(spark: SparkSession, table: KeyedTable, station: str, n: int = 20) -> DataFrame:
+    """A station's newest ``n`` rows of the stored table, newest first, reading no more days than needed.
+
+    Days are opened from the latest back, twice as many each time, until they
+    hold ``n`` rows of the station; older days are never read.
+    """
+    prefix = f"{table.partition}="
+    names = [f.removeprefix(prefix) for f in fs.child_folders(spark, table.path) if f.startswith(prefix)]
+    days = [dt.date.fromisoformat(name) for name in sorted(names, reverse=True)]
+    found, opened, more = 0, 0, 1
+    while found < n and opened < len(days):
+        found += table.read_station(spark, station, days[opened : opened + more]).limit(n).count()
+        opened, more = opened + more, 2 * more
+    return (
+        table.read_station(spark, station, days[:opened])
+        .orderBy(F.col("measure_date").desc(), F.col("parameter").asc_nulls_last())
+        .limit(n)
+        .select(*schemas.MEASUREMENT_COLUMNS)
+    )
+
+
 def upsert_landed(
     spark: SparkSession, landed: DataFrame, table: KeyedTable
 ) -> KeyedTable:

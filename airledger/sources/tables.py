@@ -94,6 +94,13 @@ class KeyedTable:
         names = [f"{d.isoformat()}/{b}" for d, b in parts]
         return df.filter(F.concat_ws("/", *self.partition_columns).isin(names))
 
+    def read_station(self, spark: SparkSession, station: str, parts: Sequence) -> DataFrame:
+        """One station's rows in the partitions ``parts``; only its own buckets are scanned."""
+        rows = self.read(spark, parts).filter(F.col("station_id") == station)
+        if self.buckets > 1 and self.bucket_by == "station_id":
+            rows = rows.filter(F.col(BUCKET) == F.pmod(F.xxhash64(F.lit(station)), F.lit(self.buckets)).cast("int"))
+        return rows
+
     def has_rows(self, spark: SparkSession) -> bool:
         return fs.has_data_files(spark, self.path)
 
