@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.operators.keyed import join_null_safe, latest_per_key
 from airledger.plans.measurements import storable
-from airledger.session import read_table, use_utc
+from airledger.session import new_work_folder, read_table, use_utc
 
 # The aggregation runs every day at this hour, UTC.
 RUN_HOUR = 4
@@ -113,4 +113,7 @@ def versions(means: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 def daily_mean_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every daily mean, with the runs between which it was in force."""
     use_utc(spark)
-    return versions(means_by_run(mean_changes(read_table(spark, tables_dir, "landed_readings"))))
+    # Used three times, and far smaller than the readings: written once, not derived again.
+    path = new_work_folder(spark, "mean-changes")
+    mean_changes(read_table(spark, tables_dir, "landed_readings")).write.parquet(path)
+    return versions(means_by_run(spark.read.parquet(path)))
