@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.operators.keyed import join_null_safe, latest_per_key
+from airledger.operators.keyed import latest_per_key
 from airledger.plans.measurements import storable
-from airledger.session import new_work_folder, read_table, use_utc
+from airledger.session import read_table, use_utc
 
 # The aggregation runs every day at this hour, UTC.
 RUN_HOUR = 4
@@ -30,19 +30,26 @@ def mean_changes(landed: DataFrame, lo: float = schemas.VALID_MIN, hi: float = s
     Between two runs, the last write of each reading counts. It replaces what
     earlier runs knew unless they already knew a later one. ``nonzero`` counts
     readings above zero, so that a mean of zeros is known to be exactly zero.
+
+    Rows are shuffled once, by the key of their mean: every later step, those of
+    ``means_by_run`` and ``versions`` included, groups by that key and more. A
+    key holds one day of one sensor, however long the history is.
     """
-    reading = list(schemas.MEASUREMENT_KEY)
-    rows = storable(landed).withColumn("run", first_run_after("fetched_at"))
-    last = latest_per_key(
-        rows.select("seq", "run", *schemas.MEASUREMENT_COLUMNS), [*reading, "run"], [F.col("seq").desc()]
+    reading = [*KEY, "measure_date"]
+    rows = storable(landed).select(
+        "seq",
+        first_run_after("fetched_at").alias("run"),
+        F.to_date("measure_date").alias("day"),
+        *schemas.MEASUREMENT_COLUMNS,
     )
+    last = latest_per_key(rows.repartition(*KEY), [*reading, "run"], [F.col("seq").desc()])
     by_run = Window.partitionBy(*reading).orderBy("run")
     known = F.max("seq").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
     writes = last.withColumn("known", known).filter("known IS NULL OR seq > known")
     content = F.struct("name", "unit", "value")
     writes = writes.select(*reading, "run", content.alias("new"), F.lag(content).over(by_run).alias("old"))
     sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("of")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("of")))
-    parts = writes.select("station_id", "parameter", F.to_date("measure_date").alias("day"), "run", F.inline(sides))
+    parts = writes.select(*KEY, "run", F.inline(sides))
     value, sign = F.col("of.value").cast("double"), F.col("sign")
     return (
         parts.filter((value >= lo) & (value <= hi))
@@ -61,10 +68,24 @@ def means_by_run(changes: DataFrame) -> DataFrame:
     A day's readings may carry several names or units. Each such group then
     has a mean of its own, and the greatest (name, unit) counts.
     """
-    runs = changes.select(*KEY, "run").distinct()
-    groups = changes.select(*GROUP).distinct()
-    every = join_null_safe(groups, runs, KEY).select(*GROUP, "run", *[F.lit(0).alias(c) for c in ("total", "n", "nonzero")])
-    steps = changes.unionByName(every).groupBy(*GROUP, "run").agg(*[F.sum(c).alias(c) for c in ("total", "n", "nonzero")])
+    change = F.struct("name", "unit", "total", "n", "nonzero")
+    groups = F.collect_set(F.struct("name", "unit")).over(Window.partitionBy(*KEY))
+    first = F.row_number().over(Window.partitionBy(*KEY, "run").orderBy("name", "unit")) == 1
+    known = changes.select(*KEY, "run", change.alias("change"), groups.alias("groups"), first.alias("first"))
+    # Each run also gets a change by nothing for every group, so that all have a mean then.
+    nothing = F.transform(
+        "groups",
+        lambda g: F.struct(
+            g["name"].alias("name"),
+            g["unit"].alias("unit"),
+            F.lit(0.0).alias("total"),
+            F.lit(0).cast("long").alias("n"),
+            F.lit(0).cast("long").alias("nonzero"),
+        ),
+    )
+    own = F.array("change")
+    every = known.select(*KEY, "run", F.inline(F.when(F.col("first"), F.concat(own, nothing)).otherwise(own)))
+    steps = every.groupBy(*GROUP, "run").agg(*[F.sum(c).alias(c) for c in ("total", "n", "nonzero")])
     so_far = Window.partitionBy(*GROUP).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total, n, nonzero = (F.sum(c).over(so_far).alias(c) for c in ("total", "n", "nonzero"))
     mean = F.when(F.col("nonzero") == 0, 0.0).otherwise(F.col("total") / F.col("n")).cast("float")
@@ -113,7 +134,4 @@ def versions(means: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 def daily_mean_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every daily mean, with the runs between which it was in force."""
     use_utc(spark)
-    # Used three times, and far smaller than the readings: written once, not derived again.
-    path = new_work_folder(spark, "mean-changes")
-    mean_changes(read_table(spark, tables_dir, "landed_readings")).write.parquet(path)
-    return versions(means_by_run(spark.read.parquet(path)))
+    return versions(means_by_run(mean_changes(read_table(spark, tables_dir, "landed_readings"))))

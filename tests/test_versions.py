@@ -68,3 +68,10 @@ def test_versions_in_force_are_the_daily_table_of_that_run(spark, scale):
         assert len({row[:3] for row in rows}) == len(rows)
         assert_same_rows([row for row in rows if row[:3] in keys], expected)
     found.unpersist()
+
+
+def test_readings_are_shuffled_once(spark):
+    landed = spark.createDataFrame([(1, "1", "A", 2.0, None, None, at(1, 5), at(1, 6))], LANDED)
+    found = versions(means_by_run(mean_changes(landed)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 1
